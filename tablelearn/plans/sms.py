@@ -79,7 +79,7 @@ def term_count_vectors(spark: SparkSession, tables_dir: str, size: int = REPORT_
     return count_vectors(msgs, vocab, "msg_id", size_bound=size)
 
 
-def _model(spark: SparkSession, tables_dir: str, out: JobOutputs | None = None):
+def fitted_model(spark: SparkSession, tables_dir: str, out: JobOutputs | None = None):
     """Vocabulary of all valid messages (empty tokens included, as a count
     vectorizer over the raw tokens has them), then naive Bayes on the
     training part.  Returns the model, the messages and the test part."""
@@ -95,24 +95,24 @@ def _model(spark: SparkSession, tables_dir: str, out: JobOutputs | None = None):
 def naive_bayes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out ``(accuracy, n)``; vocabulary and parameters are written."""
     out = JobOutputs(spark, "sms-bayes")
-    model, _, test = _model(spark, tables_dir, out)
+    model, _, test = fitted_model(spark, tables_dir, out)
     scored = score_naive_bayes(test, model, "msg_id", keep=["label"])
     return multiclass_accuracy(scored)
 
 
 def bayes_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _, _ = _model(spark, tables_dir)
+    model, _, _ = fitted_model(spark, tables_dir)
     return model.params
 
 
 def test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _, test = _model(spark, tables_dir)
+    model, _, test = fitted_model(spark, tables_dir)
     scored = score_naive_bayes(test, model, "msg_id", keep=["label"])
     return scored.select("msg_id", "label", "probability", "prediction")
 
 
 def confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _, test = _model(spark, tables_dir)
+    model, _, test = fitted_model(spark, tables_dir)
     return confusion_counts(score_naive_bayes(test, model, "msg_id", keep=["label"]))
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def workspace_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """``spark.checkpoint.dir``, or the context's checkpoint folder when
+    that was set with ``SparkContext.setCheckpointDir``."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage"
