@@ -9,7 +9,9 @@ marked with :func:`~tablelearn.sources.tables.parse_once`; select rows with
 :func:`~tablelearn.sources.tables.valid_rows` and
 :func:`~tablelearn.sources.tables.rejected_rows`.  Widths are fixed,
 so each field is checked by its own expression and the whole parse stays
-in generated code.
+in generated code.  Fields are read with ``get``, which is null past the
+end of an array: Spark may evaluate shared sub-expressions before the
+checks that would have skipped them.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ def with_positional_csv(
     needed = max(used) + 1
 
     def field(p):
-        return trim_control(fields.getItem(p))
+        return trim_control(F.get(fields, p))
 
     count_ok = F.size(fields) >= needed
     numbers_ok = _all([is_number(field(p)) for p in used])
@@ -79,18 +81,18 @@ def with_labelled_dense(df: DataFrame, width: int, line_col: str = "line", sep:
     trimmed = F.col("_t")
     stage = stage.withColumn("_p", F.split(trimmed, sep))
     parts = F.col("_p")
-    stage = stage.withColumn("_v", F.split(F.trim(parts.getItem(1)), " +"))
+    stage = stage.withColumn("_v", F.split(F.trim(F.get(parts, 1)), " +"))
     values = F.col("_v")
-    label_text = F.trim(parts.getItem(0))
+    label_text = F.trim(F.get(parts, 0))
     count_ok = (F.size(parts) == 2) & (F.size(values) == width)
-    numbers_ok = is_number(label_text) & _all([is_number(values.getItem(i)) for i in range(width)])
+    numbers_ok = is_number(label_text) & _all([is_number(F.get(values, i)) for i in range(width)])
     stage = stage.withColumn("reason", _reason(line, trimmed == "", count_ok, numbers_ok))
     ok = F.col("reason").isNull()
     return parse_once(stage.select(
         *df.columns,
         "reason",
         F.when(ok, label_text.try_cast("double")).alias("label"),
-        F.when(ok, F.array(*[values.getItem(i).try_cast("double") for i in range(width)])).alias("features"),
+        F.when(ok, F.array(*[F.get(values, i).try_cast("double") for i in range(width)])).alias("features"),
     ))
 
 
@@ -103,13 +105,13 @@ def with_dense(df: DataFrame, width: int, line_col: str = "line") -> DataFrame:
     stage = stage.withColumn("_v", F.split(trimmed, " +"))
     values = F.col("_v")
     count_ok = F.size(values) == width
-    numbers_ok = _all([is_number(values.getItem(i)) for i in range(width)])
+    numbers_ok = _all([is_number(F.get(values, i)) for i in range(width)])
     stage = stage.withColumn("reason", _reason(line, trimmed == "", count_ok, numbers_ok))
     ok = F.col("reason").isNull()
     return parse_once(stage.select(
         *df.columns,
         "reason",
-        F.when(ok, F.array(*[values.getItem(i).try_cast("double") for i in range(width)])).alias("features"),
+        F.when(ok, F.array(*[F.get(values, i).try_cast("double") for i in range(width)])).alias("features"),
     ))
 
 
