@@ -21,7 +21,7 @@ from tablelearn.operators.sketches import approx_distinct
 from tablelearn.operators.vocabulary import count_vectors, vocabulary
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.delimited import with_category_text
-from tablelearn.sources.tables import read_table, valid_rows
+from tablelearn.sources.tables import read_table, rejected_rows, valid_rows
 from tablelearn.workspace import materialize
 
 TABLE = "sms_inbox"
@@ -54,8 +54,7 @@ def line_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     null lines are quarantined."""
     out = JobOutputs(spark, "sms-parse")
     parsed = with_category_text(read_table(spark, tables_dir, TABLE))
-    rejected = parsed.filter(F.col("reason").isNotNull() & F.col("_part").isNotNull())
-    out.write(rejected.select("msg_id", "reason", "line"), "quarantine")
+    out.write(rejected_rows(parsed).select("msg_id", "reason", "line"), "quarantine")
     return valid_rows(parsed).select("msg_id", "category", "message")
 
 

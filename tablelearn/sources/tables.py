@@ -41,16 +41,18 @@ def parse_once(parsed: DataFrame) -> DataFrame:
     sub-expressions are not shared; a parse with many intermediate arrays
     would then run several times per line.  A partition-id column is not
     deterministic, so the optimizer keeps filters that read it above the
-    projection, and each line is parsed exactly once.
+    projection, and each line is parsed exactly once.  The filters test
+    ``_part >= 0``: the optimizer cannot fold that to true, so the marker
+    column is neither simplified away nor pruned.
     """
     return parsed.withColumn("_part", F.spark_partition_id())
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """Rows of a :func:`parse_once` frame whose ``reason`` is null."""
-    return parsed.filter(F.col("reason").isNull() & F.col("_part").isNotNull()).drop("_part")
+    return parsed.filter(F.col("reason").isNull() & (F.col("_part") >= 0)).drop("_part")
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     """Rows of a :func:`parse_once` frame with a ``reason``."""
-    return parsed.filter(F.col("reason").isNotNull() & F.col("_part").isNotNull()).drop("_part")
+    return parsed.filter(F.col("reason").isNotNull() & (F.col("_part") >= 0)).drop("_part")
