@@ -34,20 +34,14 @@ def after_first(text, sep: str = ",") -> Column:
     return F.when(pos > 0, text.substr(pos + len(sep), F.length(text)))
 
 
-def drop_trailing_empty(arr) -> Column:
-    """Remove empty strings at the end of an array, keep interior ones.
+# Control characters (below the space) that touch a space or an end of the
+# text: exactly what trimming every space-separated piece removes, since
+# pieces hold no spaces.
+_EDGE_CONTROLS = r"(?<=^| )[\x00-\x1f]+|[\x00-\x1f]+(?=$| )"
 
-    Splitting ``"a  b "`` on single spaces gives ``["a", "", "b", ""]``;
-    the trailing empty piece carries no token, the interior one does.
-    """
-    arr = _as_col(arr)
-    # Position (1-based) of the last non-empty element, 0 when none.
-    last = F.aggregate(
-        F.transform(arr, lambda t, i: F.when(t != "", i + 1).otherwise(0)),
-        F.lit(0),
-        lambda acc, x: F.greatest(acc, x),
-    )
-    return F.slice(arr, 1, last)
+
+def _strip_piece_edges(text: Column) -> Column:
+    return F.regexp_replace(text, _EDGE_CONTROLS, "")
 
 
 def word_tokens(text) -> Column:
@@ -57,14 +51,18 @@ def word_tokens(text) -> Column:
     (two spaces in a row give one).  A tab inside a token stays, a tab at
     its edge is trimmed.  A text of only spaces gives an empty array, and
     null text gives null.
+
+    Computed as one regular-expression pass over the text and one split,
+    without a per-token function: trailing empty pieces are exactly the
+    trailing spaces once edge control characters are gone.
     """
-    pieces = F.transform(F.split(_as_col(text), " "), lambda t: trim_control(t))
-    return drop_trailing_empty(pieces)
+    cleaned = F.rtrim(_strip_piece_edges(_as_col(text)))
+    return F.when(cleaned == "", F.array().cast("array<string>")).otherwise(F.split(cleaned, " "))
 
 
 def non_empty_tokens(text) -> Column:
     """Word tokens with every empty token removed."""
-    return F.filter(word_tokens(text), lambda t: t != "")
+    return F.array_remove(F.split(_strip_piece_edges(_as_col(text)), " "), "")
 
 
 def distinct_items(text, sep: str = ",") -> Column:
@@ -72,5 +70,5 @@ def distinct_items(text, sep: str = ",") -> Column:
 
     Item text is exact: case and edge spaces are significant.
     """
-    pieces = F.filter(F.split(_as_col(text), sep), lambda t: t != "")
+    pieces = F.array_remove(F.split(_as_col(text), sep), "")
     return F.array_distinct(pieces)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.operators.vocabulary import BROADCAST_TERMS
+from tablelearn.workspace import materialize
 
 CLASSES = (0.0, 1.0)
 
@@ -68,15 +69,19 @@ def fit_naive_bayes(
         raise ValueError("empty vocabulary")
     side = F.broadcast(vocab.select("term", "term_index")) if vocab_size <= BROADCAST_TERMS else vocab.select("term", "term_index")
     labelled = train.select(F.col(label_col).cast("double").alias("label"), tokens_col)
-    docs = labelled.groupBy("label").agg(F.count("*").alias("n_c"))
-    counts = (
-        labelled.select("label", F.explode(tokens_col).alias("term"))
-        .join(side, "term")
-        .groupBy("label", "term_index")
-        .agg(F.count("*").alias("count_ct"))
+    # One pass: every token row, plus one row per document with a null
+    # term that counts the document itself.
+    rows = labelled.select("label", F.explode(F.concat(F.col(tokens_col), F.array(F.lit(None).cast("string")))).alias("term"))
+    joined = rows.join(side, "term", "left").filter(F.col("term_index").isNotNull() | F.col("term").isNull())
+    both = materialize(
+        joined.groupBy("label", "term_index").agg(F.count("*").alias("count_ct"))
     )
-    totals = counts.groupBy("label").agg(F.sum("count_ct").alias("total_c"))
-    stats = {r["label"]: r for r in docs.join(totals, "label", "left").collect()}
+    counts = both.filter(F.col("term_index").isNotNull())
+    per_class = both.groupBy("label").agg(
+        F.sum(F.when(F.col("term_index").isNull(), F.col("count_ct"))).alias("n_c"),
+        F.sum(F.when(F.col("term_index").isNotNull(), F.col("count_ct"))).alias("total_c"),
+    )
+    stats = {r["label"]: r for r in per_class.collect()}
     bad = set(stats) - set(CLASSES)
     if bad:
         raise ValueError(f"labels must be 0.0 or 1.0, found {sorted(bad)}")

@@ -9,13 +9,17 @@ known bound; above :data:`BROADCAST_TERMS` the join shuffles instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.operators.ranking import rank_rows
+from tablelearn.workspace import materialize, reused
 
 # Largest vocabulary joined by broadcast (a term row is tens of bytes).
 BROADCAST_TERMS = 1 << 20
+# Candidate terms ranked by a single ordered window; more use a
+# distributed sort.
+LOCAL_RANK_ROWS = 1 << 20
 
 
 def term_counts(
@@ -52,13 +56,39 @@ def vocabulary(
         counts = term_counts(docs, tokens_col, id_col, drop_empty).filter(F.col("doc_count") >= min_df)
     else:
         counts = term_counts(docs, tokens_col, drop_empty=drop_empty)
-    ranked = rank_rows(
-        counts.select("term", "term_count"),
-        [F.col("term_count").desc(), F.col("term").asc()],
-        rank_col="term_index",
-        limit=size,
-    )
-    return ranked.select("term_index", "term", F.col("term_count").cast("bigint"))
+    order = [F.col("term_count").desc(), F.col("term").asc()]
+    with reused(counts.select("term", "term_count")) as kept:
+        cut, n_candidates = count_cutoff(kept, size)
+        candidates = kept.filter(F.col("term_count") >= F.lit(cut))
+        if n_candidates <= LOCAL_RANK_ROWS:
+            # A known, bounded number of rows: one ordered window suffices.
+            ranked = candidates.withColumn("term_index", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
+            ranked = materialize(ranked.filter(F.col("term_index") < size))
+        else:
+            ranked = rank_rows(candidates, order, rank_col="term_index", limit=size)
+        return ranked.select("term_index", "term", F.col("term_count").cast("bigint"))
+
+
+def count_cutoff(counts: DataFrame, size: int) -> tuple[int, int]:
+    """The count of the ``size``-th most frequent term (1 if fewer terms),
+    and how many terms have at least that count.
+
+    Found from the histogram of count values, which has one row per
+    distinct count: far fewer rows than terms.  Every term ranked within
+    the first ``size`` has at least this count, so ranking only those
+    terms gives the same vocabulary.
+    """
+    hist = counts.groupBy("term_count").agg(F.count("*").alias("_terms"))
+    higher_first = Window.orderBy(F.col("term_count").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    running = hist.withColumn("_covered", F.sum("_terms").over(higher_first))
+    row = running.agg(
+        F.max(F.when(F.col("_covered") >= size, F.col("term_count"))).alias("cut"),
+        F.min_by("_covered", F.when(F.col("_covered") >= size, F.col("_covered"))).alias("n_at_cut"),
+        F.max("_covered").alias("all_terms"),
+    ).first()
+    if row["cut"] is None:
+        return 1, int(row["all_terms"] or 0)
+    return int(row["cut"]), int(row["n_at_cut"])
 
 
 def join_vocabulary(tokens: DataFrame, vocab: DataFrame, size_bound: int) -> DataFrame:

@@ -18,7 +18,8 @@ from tablelearn.operators.features import binary_label
 from tablelearn.operators.metrics import confusion_counts
 from tablelearn.operators.vocabulary import vocabulary
 from tablelearn.sources.tables import read_table
-from tablelearn.workspace import materialize
+from tablelearn.plans.outputs import JobOutputs
+from tablelearn.workspace import materialize, reused
 
 TABLE = "documents"
 SEED = 1234
@@ -34,10 +35,7 @@ def labelled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per held-out document: label, both class scores, probability of
-    English and the prediction, for inspection."""
-    docs = labelled_documents(spark, tables_dir)
+def _scores(docs: DataFrame) -> DataFrame:
     train, test = keyed_split(docs, "doc_id", SEED)
     vocab = materialize(vocabulary(train, VOCABULARY))
     model = fit_naive_bayes(train, vocab)
@@ -45,6 +43,16 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_naive_bayes(test, model, "doc_id", keep=["label"])
 
 
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per held-out document: label, both class scores, probability of
+    English and the prediction, for inspection; written and read back."""
+    out = JobOutputs(spark, "document-bayes")
+    with reused(labelled_documents(spark, tables_dir)) as docs:
+        return out.write(_scores(docs), "scores")
+
+
 def language_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(label, prediction, n)`` over held-out documents."""
-    return confusion_counts(document_scores(spark, tables_dir))
+    out = JobOutputs(spark, "document-bayes")
+    with reused(labelled_documents(spark, tables_dir)) as docs:
+        return out.write(confusion_counts(_scores(docs)), "confusion")

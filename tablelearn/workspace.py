@@ -10,7 +10,10 @@ earlier output.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,3 +44,18 @@ def materialize(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(workspace_root(spark) + "/rdd")
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def reused(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` for several passes within one job, then release it.
+
+    Memory first, spilling to local disk; a lost executor's blocks are
+    recomputed from the (short) lineage.  Results that outlive the block
+    must be written out before it ends.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
