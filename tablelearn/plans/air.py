@@ -14,6 +14,7 @@ from tablelearn.operators.logistic import coefficient_rows, fit_logistic, score_
 from tablelearn.operators.metrics import binary_accuracy
 from tablelearn.operators.sketches import feature_quantiles
 from tablelearn.plans import labelled
+from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.libsvm import labelled_points
 from tablelearn.sources.tables import read_table
@@ -67,3 +68,15 @@ def scaled_logistic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_quantiles_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of each feature in one pass."""
     return feature_quantiles(points(spark, tables_dir), WIDTH, QUANTILES)
+
+
+# Reference SQL (DuckDB).
+_POINTS = sql_parts.libsvm_points(TABLE, "sample_id", WIDTH)
+
+SCALER_STATS_SQL = f"""WITH {_POINTS}
+SELECT (j - 1)::INTEGER AS feature_index, avg(dense[j]) AS mean, coalesce(stddev_samp(dense[j]), 0.0) AS std
+FROM points, range(1, {WIDTH + 1}) r(j) GROUP BY j"""
+
+LIBSVM_PARSE_SQL = f"""WITH {sql_parts.libsvm_points(TABLE, "sample_id", None)},
+w AS (SELECT max(list_max(idx)) AS width FROM points)
+SELECT sample_id, label, w.width::INTEGER AS size, indices, vals AS "values" FROM points, w"""

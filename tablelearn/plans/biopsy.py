@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.split import keyed_split
 from tablelearn.plans import linear
+from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.delimited import with_labelled_dense
 from tablelearn.sources.tables import read_table, rejected_rows, valid_rows
@@ -57,3 +58,15 @@ def origin_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, test = _model(spark, tables_dir)
     return linear.test_predictions(model, test, "sample_id")
+
+
+# Reference SQL (DuckDB).
+LINE_PARSE_SQL = f"""WITH parts AS (
+    SELECT sample_id, string_split(trim(line), ',') AS p FROM {TABLE} WHERE line IS NOT NULL
+), fields AS (
+    SELECT sample_id, trim(p[1]) AS l, string_split_regex(trim(p[2]), ' +') AS x FROM parts WHERE len(p) = 2
+)
+SELECT sample_id, CAST(l AS DOUBLE) AS label, list_transform(x, lambda v: CAST(v AS DOUBLE)) AS features
+FROM fields
+WHERE len(x) = {WIDTH} AND {sql_parts.is_number('l')}
+  AND len(list_filter(x, lambda v: NOT {sql_parts.is_number('v')})) = 0"""

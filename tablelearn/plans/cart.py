@@ -19,6 +19,7 @@ from tablelearn.operators.patterns import (
     rules_by_group,
 )
 from tablelearn.operators.sketches import approx_distinct
+from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.baskets import CART_COLUMNS, baskets, landed_baskets, latest_versions
 from tablelearn.sources.files import read_text_folder, write_text_folder
@@ -148,3 +149,43 @@ def text_stage(spark: SparkSession, tables_dir: str, folder: str | None = None,
     path = folder or out.path("lines")
     write_text_folder(carts(spark, tables_dir), path, column="line", overwrite=overwrite)
     return read_text_folder(spark, path)
+
+
+# Reference SQL (DuckDB).
+_ITEMS = "list_transform(list_filter(range(1, len(p) + 1), lambda i: p[i] <> '' AND list_position(p, p[i]) = i), lambda i: p[i])"
+
+BASKET_PARSE_SQL = f"""SELECT cart_id, store_code, loaded_at, {_ITEMS} AS items
+FROM (SELECT *, string_split(line, ',') AS p FROM {TABLE} WHERE line IS NOT NULL)"""
+
+LATEST_SQL = f"""SELECT cart_id, store_code, customer_id, checkout_ts, loaded_at, line FROM {TABLE}
+QUALIFY row_number() OVER (PARTITION BY cart_id ORDER BY loaded_at DESC) = 1"""
+
+STORE_SUPPORT_SQL = f"""WITH {sql_parts.cart_baskets()},
+sizes AS (SELECT store_code, count(*) AS n FROM baskets GROUP BY store_code)
+SELECT b.store_code, u.item, count(*) AS baskets, count(*) / any_value(s.n) AS support
+FROM baskets b, unnest(b.items) u(item) JOIN sizes s ON s.store_code = b.store_code
+GROUP BY b.store_code, u.item"""
+
+ITEM_SUPPORT_SQL = f"""WITH {sql_parts.cart_baskets()},
+n AS (SELECT count(*)::DOUBLE AS n FROM baskets)
+SELECT item, count(*) / any_value(n.n) AS support FROM baskets, unnest(items) u(item), n
+GROUP BY item HAVING count(*) / any_value(n.n) >= {SUPPORT_REPORT_CUT}"""
+
+FREQUENT_SQL = f"""WITH {sql_parts.cart_baskets()},
+cut AS (SELECT ceil({MIN_SUPPORT} * count(*)) AS c FROM baskets),
+e AS (SELECT cart_id, u.item FROM baskets, unnest(items) u(item)),
+l1 AS (SELECT item, count(*) AS f FROM e GROUP BY item HAVING count(*) >= (SELECT c FROM cut)),
+e1 AS (SELECT e.* FROM e JOIN l1 USING (item)),
+l2 AS (
+    SELECT a.item AS i1, b.item AS i2, count(*) AS f FROM e1 a JOIN e1 b ON a.cart_id = b.cart_id AND a.item < b.item
+    GROUP BY a.item, b.item HAVING count(*) >= (SELECT c FROM cut)
+),
+l3 AS (
+    SELECT a.item AS i1, b.item AS i2, c.item AS i3, count(*) AS f
+    FROM e1 a JOIN e1 b ON a.cart_id = b.cart_id AND a.item < b.item JOIN e1 c ON c.cart_id = a.cart_id AND b.item < c.item
+    WHERE (a.item, b.item) IN (SELECT (i1, i2) FROM l2)
+    GROUP BY a.item, b.item, c.item HAVING count(*) >= (SELECT c FROM cut)
+)
+SELECT [item] AS items, f AS freq FROM l1
+UNION ALL SELECT [i1, i2], f FROM l2
+UNION ALL SELECT [i1, i2, i3], f FROM l3"""

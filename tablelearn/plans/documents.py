@@ -18,6 +18,7 @@ from tablelearn.operators.features import binary_label
 from tablelearn.operators.metrics import confusion_counts
 from tablelearn.operators.vocabulary import vocabulary
 from tablelearn.sources.tables import read_table
+from tablelearn.plans import sms, sql_parts
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.workspace import materialize, reused
 
@@ -56,3 +57,15 @@ def language_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = JobOutputs(spark, "document-bayes")
     with reused(labelled_documents(spark, tables_dir)) as docs:
         return out.write(confusion_counts(_scores(docs)), "confusion")
+
+
+# Reference SQL (DuckDB): the held-out confusion counts.
+_TOKENS = f"list_filter(list_transform(string_split(coalesce(text, ''), ' '), lambda p: {sql_parts.trimmed_piece('p')}), lambda t: t <> '')"
+_DOCS = f"""docs AS (
+    SELECT doc_id, CASE WHEN lang = 'en' THEN 1.0 ELSE 0.0 END AS label, {_TOKENS} AS tokens,
+           {sql_parts.split_hash('doc_id', SEED)} < {sql_parts.TRAIN_CUT} AS train
+    FROM {TABLE}
+)"""
+
+LANGUAGE_BAYES_SQL = f"""WITH {sms.bayes_sql(_DOCS, "doc_id", "docs.train", VOCABULARY)}
+SELECT label, prediction, count(*) AS n FROM predictions GROUP BY label, prediction"""

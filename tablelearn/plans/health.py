@@ -17,6 +17,7 @@ from tablelearn.functions.split import split_name
 from tablelearn.operators.logistic import coefficient_rows, fit_logistic, score_logistic
 from tablelearn.operators.metrics import binary_accuracy, threshold_table
 from tablelearn.plans import labelled
+from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.libsvm import labelled_points
 from tablelearn.sources.tables import read_table
@@ -195,3 +196,17 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, fresh_test = train_test(fresh, tables_dir)
     scored = score_logistic(reloaded, fresh_test)
     return scored.select("record_id", "probability", "prediction")
+
+
+# Reference SQL (DuckDB) for the queries above whose result is fixed.
+_POINTS = sql_parts.libsvm_points(TABLE, "record_id, clinic_code", WIDTH)
+_IS_TRAIN = f"{sql_parts.split_hash('record_id', SEED)} < {sql_parts.TRAIN_CUT}"
+
+DENSE_FEATURES_SQL = f"""WITH {_POINTS}
+SELECT record_id, label, dense AS features FROM points"""
+
+KEYED_SPLIT_SQL = f"""WITH {_POINTS}
+SELECT record_id, CASE WHEN {_IS_TRAIN} THEN 'train' ELSE 'test' END AS split FROM points"""
+
+LIBSVM_LOAD_SQL = f"""WITH {_POINTS}
+SELECT record_id, label, {WIDTH}::INTEGER AS size, indices, vals AS "values" FROM points"""

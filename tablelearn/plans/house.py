@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.split import keyed_split
 from tablelearn.functions.vectors import sparse_from_dense
 from tablelearn.plans import linear
+from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.delimited import with_positional_csv
 from tablelearn.sources.tables import read_table, rejected_rows, valid_rows
@@ -76,3 +77,22 @@ def coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, test = _model(spark, tables_dir)
     return linear.test_predictions(model, test, "row_id")
+
+
+# Reference SQL (DuckDB).
+_FIELD = sql_parts.trimmed_piece("f[i]")
+_ROWS = f"""rows AS (
+    SELECT row_id, list_transform(range(1, 15), lambda i: TRY_CAST({_FIELD} AS DOUBLE)) AS v
+    FROM (SELECT row_id, string_split(line, ',') AS f FROM {TABLE} WHERE line IS NOT NULL)
+    WHERE len(f) >= 14
+      AND len(list_filter(range(1, 15), lambda i: NOT {sql_parts.is_number(_FIELD)})) = 0
+)"""
+
+CSV_PARSE_SQL = f"""WITH {_ROWS}
+SELECT row_id, v[14] AS label, v[1:13] AS features FROM rows"""
+
+SPARSE_FEATURES_SQL = f"""WITH {_ROWS}
+SELECT row_id, 13::INTEGER AS size,
+       list_transform(list_filter(range(1, 14), lambda i: v[i] <> 0), lambda i: (i - 1)::INTEGER) AS indices,
+       list_transform(list_filter(range(1, 14), lambda i: v[i] <> 0), lambda i: v[i]) AS "values"
+FROM rows"""

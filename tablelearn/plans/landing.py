@@ -56,3 +56,17 @@ def _profile(df: DataFrame, table: str, id_col: str, time_col: str) -> DataFrame
 def landing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = [_profile(read_table(spark, tables_dir, t), t, i, ts) for t, i, ts in LANDING]
     return reduce(DataFrame.unionByName, parts)
+
+
+def _profile_sql(table: str, id_col: str, time_col: str) -> str:
+    return f"""SELECT '{table}' AS table_name, count(*) AS rows,
+       count(*) FILTER (WHERE line IS NULL) AS null_lines,
+       count(*) FILTER (WHERE trim(line) = '') AS empty_lines,
+       count(DISTINCT {id_col}) AS distinct_ids,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows,
+       min({time_col}) AS first_event, max({time_col}) AS last_event
+FROM {table}"""
+
+
+# Reference SQL (DuckDB).
+PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(t, i, ts) for t, i, ts in LANDING)

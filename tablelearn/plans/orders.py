@@ -66,3 +66,20 @@ def brand_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     baskets = materialize(brand_baskets(spark, tables_dir).select("items"))
     _, rules = association_rules(baskets, BRAND_SUPPORT, BRAND_CONFIDENCE)
     return rules
+
+
+# Reference SQL (DuckDB): least squares with two regressors in closed form.
+REVENUE_LINEAR_SQL = """WITH f AS (
+    SELECT count(*)::DOUBLE AS n, sum(l_quantity)::DOUBLE AS q, sum(l_extendedprice)::DOUBLE AS r
+    FROM lineitem GROUP BY l_orderkey
+), s AS (
+    SELECT covar_pop(n, n) AS snn, covar_pop(n, q) AS snq, covar_pop(q, q) AS sqq,
+           covar_pop(n, r) AS snr, covar_pop(q, r) AS sqr, avg(n) AS mn, avg(q) AS mq, avg(r) AS mr
+    FROM f WHERE q IS NOT NULL AND r IS NOT NULL
+), w AS (
+    SELECT (sqq * snr - snq * sqr) / (snn * sqq - snq * snq) AS wn,
+           (snn * sqr - snq * snr) / (snn * sqq - snq * snq) AS wq, mn, mq, mr FROM s
+)
+SELECT 'intercept' AS term, mr - wn * mn - wq * mq AS weight FROM w
+UNION ALL SELECT 'n', wn FROM w
+UNION ALL SELECT 'q', wq FROM w"""

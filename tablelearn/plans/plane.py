@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.vectors import derived_difference, derived_products
 from tablelearn.operators.logistic import coefficient_rows, fit_logistic, score_logistic
 from tablelearn.operators.metrics import binary_accuracy
-from tablelearn.plans import labelled
+from tablelearn.plans import labelled, sql_parts
 
 TABLE = "plane_samples"
 WIDTH = 2
@@ -64,3 +64,13 @@ def product_logistic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """XOR set with features (x0, x1, x0 * x1): the product separates it."""
     df = points(spark, tables_dir, "xor").withColumn("features", derived_products(F.col("features")))
     return _accuracy(df, fit_intercept=True)
+
+
+# Reference SQL (DuckDB) for the derived-feature queries.
+_POINTS = sql_parts.libsvm_points(TABLE, "sample_id, set_name", WIDTH)
+
+DIFFERENCE_FEATURES_SQL = f"""WITH {_POINTS}
+SELECT sample_id, set_name, label, [dense[1], dense[2], dense[1] - dense[2]] AS features FROM points"""
+
+PRODUCT_FEATURES_SQL = f"""WITH {_POINTS}
+SELECT sample_id, set_name, label, [dense[1], dense[2], dense[1] * dense[2]] AS features FROM points"""

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.delimited import with_category_text, with_dense, with_labelled_dense, with_positional_csv
 from tablelearn.sources.libsvm import with_libsvm
@@ -54,3 +55,57 @@ def delimited_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
         _tagged(sms, "sms_inbox", "msg_id"),
     ]
     return out.write(reduce(DataFrame.unionByName, parts), "quarantine")
+
+
+# Reference SQL (DuckDB).
+def _libsvm_reasons_sql(table: str, id_col: str, width: int) -> str:
+    token_ok = f"(regexp_full_match(p, '[+-]?[0-9]+:{sql_parts.NUM}') AND coalesce(isfinite(TRY_CAST(split_part(p, ':', 2) AS DOUBLE)), false))"
+    return f"""SELECT '{table}' AS table_name, {id_col} AS row_id, reason, line FROM (
+    SELECT {id_col}, line,
+        CASE WHEN line IS NULL THEN 'null'
+             WHEN t = '' THEN 'empty'
+             WHEN starts_with(t, '#') THEN 'comment'
+             WHEN NOT {sql_parts.is_number('toks[1]')} THEN 'bad_label'
+             WHEN len(list_filter(toks[2:], lambda p: NOT {token_ok})) > 0 THEN 'bad_token'
+             WHEN len(list_filter(idx, lambda i: i < 1 OR i > {width})) > 0 THEN 'index_range'
+             WHEN NOT (list_sort(idx) = idx AND len(list_distinct(idx)) = len(idx)) THEN 'not_ascending'
+        END AS reason
+    FROM (SELECT *, list_transform(toks[2:], lambda p: TRY_CAST(split_part(p, ':', 1) AS BIGINT)) AS idx
+          FROM (SELECT {id_col}, line, trim(line) AS t, string_split_regex(trim(line), ' +') AS toks FROM {table}))
+) WHERE reason IS NOT NULL"""
+
+
+LIBSVM_REJECTS_SQL = "\nUNION ALL\n".join(_libsvm_reasons_sql(t, i, w) for t, i, w in LIBSVM_TABLES)
+
+
+def _reason(null_empty: str, count_ok: str, numbers_ok: str) -> str:
+    return f"""CASE WHEN line IS NULL THEN 'null' WHEN {null_empty} THEN 'empty'
+             WHEN NOT ({count_ok}) THEN 'field_count' WHEN NOT ({numbers_ok}) THEN 'bad_number' END"""
+
+
+_HOUSE_FIELD = sql_parts.trimmed_piece("f[i]")
+_HOUSE = f"""SELECT 'house_rows' AS table_name, row_id, {_reason(
+    f"{sql_parts.trimmed_piece('line')} = ''",
+    "len(f) >= 14",
+    f"len(list_filter(range(1, 15), lambda i: NOT {sql_parts.is_number(_HOUSE_FIELD)})) = 0",
+)} AS reason, line FROM (SELECT *, string_split(line, ',') AS f FROM house_rows)"""
+
+_BIOPSY = f"""SELECT 'biopsy_lines', sample_id, {_reason(
+    "trim(line) = ''",
+    "len(p) = 2 AND len(x) = 8",
+    f"{sql_parts.is_number('trim(p[1])')} AND len(list_filter(x, lambda v: NOT {sql_parts.is_number('v')})) = 0",
+)}, line FROM (SELECT *, string_split_regex(trim(p[2]), ' +') AS x
+               FROM (SELECT *, string_split(trim(line), ',') AS p FROM biopsy_lines))"""
+
+_SENSOR = f"""SELECT 'sensor_points', point_id, {_reason(
+    "trim(line) = ''",
+    "len(x) = 3",
+    f"len(list_filter(x, lambda v: NOT {sql_parts.is_number('v')})) = 0",
+)}, line FROM (SELECT *, string_split_regex(trim(line), ' +') AS x
+               FROM (SELECT DISTINCT point_id, line FROM sensor_points))"""
+
+_SMS = f"""SELECT 'sms_inbox', msg_id, {_reason(
+    f"{sql_parts.trimmed_piece('line')} = ''", "strpos(line, ',') > 0", "true",
+)}, line FROM sms_inbox"""
+
+DELIMITED_REJECTS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join([_HOUSE, _BIOPSY, _SENSOR, _SMS]) + "\n) WHERE reason IS NOT NULL"

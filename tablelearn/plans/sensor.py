@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators.clustering import assign, centres_of, cluster_summary, fit_kmeans, squared_distances
+from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.centres import describe_models, load_all, load_centres
 from tablelearn.sources.delimited import with_dense
@@ -118,3 +119,51 @@ def k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
         sizes = [r["size"] for r in summary] + [0] * (k - len(summary))
         rows.append((k, n, cost, int(min(sizes))))
     return spark.createDataFrame(rows, "k int, n_points bigint, cost double, smallest_cluster bigint")
+
+
+# Reference SQL (DuckDB).
+_POINTS = f"""pts AS (
+    SELECT point_id, device_code, read_at, list_transform(x, lambda v: CAST(v AS DOUBLE)) AS features
+    FROM (SELECT DISTINCT point_id, device_code, read_at, string_split_regex(trim(line), ' +') AS x
+          FROM {TABLE} WHERE line IS NOT NULL)
+    WHERE len(x) = {DIMS} AND len(list_filter(x, lambda v: NOT {sql_parts.is_number('v')})) = 0
+)"""
+_MODELS = f"""cells AS (SELECT DISTINCT model_id, cluster, feature_index, value, saved_at FROM {CENTRES}),
+per_cluster AS (
+    SELECT model_id, cluster, list(value ORDER BY feature_index) AS coords FROM cells GROUP BY model_id, cluster
+),
+models AS (
+    SELECT m.model_id, m.k, m.dims, m.saved_at, c.centres,
+           (m.c0 = 0 AND m.c1 = m.k - 1 AND m.f0 = 0 AND m.f1 = m.dims - 1
+            AND m.pairs = m.k * m.dims AND m.n = m.pairs) AS complete
+    FROM (SELECT model_id, count(DISTINCT cluster)::INTEGER AS k, count(DISTINCT feature_index)::INTEGER AS dims,
+                 max(saved_at) AS saved_at, min(cluster) AS c0, max(cluster) AS c1,
+                 min(feature_index) AS f0, max(feature_index) AS f1,
+                 count(DISTINCT (cluster, feature_index)) AS pairs, count(*) AS n
+          FROM {CENTRES} GROUP BY model_id) m
+    JOIN (SELECT model_id, list(coords ORDER BY cluster) AS centres FROM per_cluster GROUP BY model_id) c USING (model_id)
+)"""
+_DIST = "(SELECT sum((a - b) * (a - b)) FROM (SELECT unnest(p.features) AS a, unnest(c.coords) AS b))"
+
+POINT_PARSE_SQL = f"""WITH {_POINTS}
+SELECT point_id, device_code, read_at, features FROM pts"""
+
+SAVED_MODELS_SQL = f"""WITH {_MODELS}
+SELECT model_id, k, dims, saved_at, centres, complete FROM models"""
+
+SAVED_MODEL_COSTS_SQL = f"""WITH {_POINTS}, {_MODELS},
+per_point AS (
+    SELECT c.model_id, p.point_id, min({_DIST}) AS d
+    FROM pts p, per_cluster c JOIN models m ON m.model_id = c.model_id AND m.complete
+    GROUP BY c.model_id, p.point_id
+)
+SELECT model_id, m.k, count(*) AS n_points, sum(d) AS cost FROM per_point JOIN models m USING (model_id)
+GROUP BY model_id, m.k"""
+
+SCORE_SAVED_SQL = f"""WITH {_POINTS}, {_MODELS},
+d AS (
+    SELECT p.point_id, c.cluster, {_DIST} AS sq
+    FROM pts p, per_cluster c WHERE c.model_id = '{SCORING_MODEL}'
+)
+SELECT point_id, cluster::INTEGER AS cluster, sqrt(sq) AS distance FROM d
+QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY sq, cluster) = 1"""

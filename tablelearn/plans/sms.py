@@ -19,6 +19,7 @@ from tablelearn.operators.features import binary_label
 from tablelearn.operators.metrics import confusion_counts, multiclass_accuracy
 from tablelearn.operators.sketches import approx_distinct
 from tablelearn.operators.vocabulary import count_vectors, vocabulary
+from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.delimited import with_category_text
 from tablelearn.sources.tables import read_table, rejected_rows, valid_rows
@@ -126,3 +127,93 @@ def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
         approx_distinct(F.col("term")).cast("bigint").alias("distinct_terms"),
         F.sum(first.cast("long")).alias("messages"),
     )
+
+
+# Reference SQL (DuckDB).
+_MSGS = sql_parts.messages()
+_TRAIN = f"{sql_parts.split_hash('msg_id', SEED)} < {sql_parts.TRAIN_CUT}"
+
+LINE_PARSE_SQL = f"""WITH {_MSGS}
+SELECT msg_id, category, message FROM msgs"""
+
+LABELS_SQL = f"""WITH {_MSGS}
+SELECT msg_id, category, label FROM msgs"""
+
+TOKENS_SQL = f"""WITH {_MSGS}
+SELECT msg_id, tokens FROM msgs"""
+
+_REPORT_VOCAB = f"""report_vocab AS (
+    SELECT (row_number() OVER (ORDER BY term_count DESC, term) - 1)::INTEGER AS term_index, term, term_count
+    FROM (SELECT t AS term, count(*) AS term_count FROM msgs, unnest(tokens) u(t) WHERE t <> '' GROUP BY t)
+    QUALIFY term_index < {REPORT_VOCABULARY}
+)"""
+
+VOCABULARY_SQL = f"""WITH {_MSGS}, {_REPORT_VOCAB}
+SELECT term_index, term, term_count FROM report_vocab"""
+
+COUNT_VECTORS_SQL = f"""WITH {_MSGS}, {_REPORT_VOCAB}
+SELECT msg_id, term_index, count(*) AS count
+FROM msgs, unnest(tokens) u(t) JOIN report_vocab v ON v.term = u.t
+GROUP BY msg_id, term_index"""
+
+
+def bayes_sql(docs_cte: str, doc_id: str, vocab_rows: str, vocab_size: int) -> str:
+    """Naive Bayes parameters and held-out scores in SQL.
+
+    ``docs_cte`` defines ``docs(id, label, tokens, train)``; ``vocab_rows``
+    picks which rows' tokens form the vocabulary.
+    """
+    return f"""{docs_cte},
+vocab AS (
+    SELECT (row_number() OVER (ORDER BY term_count DESC, term) - 1)::INTEGER AS term_index, term
+    FROM (SELECT t AS term, count(*) AS term_count FROM docs, unnest(tokens) u(t) WHERE {vocab_rows} GROUP BY t)
+    QUALIFY term_index < {vocab_size}
+),
+v AS (SELECT count(*)::DOUBLE AS size FROM vocab),
+classes AS (SELECT * FROM (VALUES (0.0::DOUBLE), (1.0::DOUBLE)) c(label)),
+n_c AS (SELECT c.label, count(d.{doc_id})::DOUBLE AS n_c FROM classes c LEFT JOIN docs d ON d.label = c.label AND d.train GROUP BY c.label),
+n AS (SELECT sum(n_c) AS n FROM n_c),
+counts AS (
+    SELECT d.label, v.term_index, count(*)::DOUBLE AS c
+    FROM docs d, unnest(d.tokens) u(t) JOIN vocab v ON v.term = u.t WHERE d.train GROUP BY d.label, v.term_index
+),
+totals AS (SELECT c.label, coalesce(sum(k.c), 0) AS total FROM classes c LEFT JOIN counts k USING (label) GROUP BY c.label),
+params AS (
+    SELECT c.label, vo.term_index, vo.term,
+           ln((nc.n_c + 1) / (n.n + 2)) AS log_prior,
+           ln((coalesce(k.c, 0) + 1) / (t.total + v.size)) AS log_likelihood
+    FROM vocab vo CROSS JOIN classes c
+    JOIN n_c nc ON nc.label = c.label JOIN totals t ON t.label = c.label CROSS JOIN n CROSS JOIN v
+    LEFT JOIN counts k ON k.label = c.label AND k.term_index = vo.term_index
+),
+priors AS (SELECT DISTINCT label, log_prior FROM params),
+sums AS (
+    SELECT d.{doc_id} AS id, p.label, sum(p.log_likelihood) AS s
+    FROM docs d, unnest(d.tokens) u(t) JOIN params p ON p.term = u.t WHERE NOT d.train GROUP BY d.{doc_id}, p.label
+),
+scores AS (
+    SELECT d.{doc_id} AS id, d.label,
+           (SELECT log_prior FROM priors WHERE label = 0.0) + coalesce((SELECT s FROM sums WHERE sums.id = d.{doc_id} AND sums.label = 0.0), 0) AS s0,
+           (SELECT log_prior FROM priors WHERE label = 1.0) + coalesce((SELECT s FROM sums WHERE sums.id = d.{doc_id} AND sums.label = 1.0), 0) AS s1
+    FROM docs d WHERE NOT d.train
+),
+predictions AS (
+    SELECT id, label, 1 / (1 + exp(s0 - s1)) AS probability, CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction FROM scores
+)"""
+
+
+_SMS_DOCS = f"""{_MSGS},
+docs AS (SELECT msg_id, label, tokens, {_TRAIN} AS train FROM msgs)"""
+_SMS_BAYES = bayes_sql(_SMS_DOCS, "msg_id", "true", MODEL_VOCABULARY)
+
+BAYES_PARAMETERS_SQL = f"""WITH {_SMS_BAYES}
+SELECT label, term_index, term, log_prior, log_likelihood FROM params"""
+
+TEST_PREDICTIONS_SQL = f"""WITH {_SMS_BAYES}
+SELECT id AS msg_id, label, probability, prediction FROM predictions"""
+
+CONFUSION_SQL = f"""WITH {_SMS_BAYES}
+SELECT label, prediction, count(*) AS n FROM predictions GROUP BY label, prediction"""
+
+NAIVE_BAYES_JOB_SQL = f"""WITH {_SMS_BAYES}
+SELECT avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy, count(*) AS n FROM predictions"""
