@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators.features import scaler_stats, standardize
+from tablelearn.operators.features import replace_features, scaler_stats, standardize
 from tablelearn.operators.logistic import coefficient_rows, fit_logistic, score_logistic
 from tablelearn.operators.metrics import binary_accuracy
 from tablelearn.operators.sketches import feature_quantiles
@@ -48,7 +48,8 @@ def standardized(spark: SparkSession, tables_dir: str, with_mean: bool = True, w
     """Every valid row centred and scaled; the raw features are replaced."""
     df = points(spark, tables_dir)
     stats = scaler_stats(df, WIDTH)
-    return df.select("sample_id", "label", standardize(F.col("features"), stats, with_mean, with_std).alias("features"))
+    scaled = df.withColumn("scaled", standardize(F.col("features"), stats, with_mean, with_std))
+    return replace_features(scaled, "features", "scaled").select("sample_id", "label", "features")
 
 
 def scaled_logistic_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,12 +115,13 @@ def with_dense(df: DataFrame, width: int, line_col: str = "line") -> DataFrame:
     ))
 
 
-def with_category_text(df: DataFrame, line_col: str = "line", sep: str = ",") -> DataFrame:
+def with_category_text(df: DataFrame, line_col: str = "line", sep: str = ",", truncate: bool = False) -> DataFrame:
     """``category<sep>message``: split at the first separator only.
 
     Adds ``reason``, ``category`` (text before the separator, unchanged)
     and ``message`` (everything after it, unchanged, later separators
-    included).
+    included).  With ``truncate`` the message stops at the next
+    separator instead, as a plain split into fields would read it.
     """
     line = F.col(line_col)
     has_sep = F.instr(line, sep) > 0
@@ -131,5 +132,5 @@ def with_category_text(df: DataFrame, line_col: str = "line", sep: str = ",") ->
         *df.columns,
         "reason",
         F.when(ok, before_first(line, sep)).alias("category"),
-        F.when(ok, after_first(line, sep)).alias("message"),
+        F.when(ok, F.substring_index(after_first(line, sep), sep, 1) if truncate else after_first(line, sep)).alias("message"),
     ))

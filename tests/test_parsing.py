@@ -122,3 +122,10 @@ def test_distinct_items_keep_text(spark):
     df = spark.createDataFrame([("bread,Bread, milk,,bread,",), ("",)], "line string")
     got = [r["i"] for r in df.select(distinct_items(F.col("line")).alias("i")).collect()]
     assert got == [["bread", "Bread", " milk"], []]
+
+
+def test_category_text_truncate_option(spark):
+    # A made-up message line.
+    df = spark.createDataFrame([(1, "spam,win, now, free")], "id long, line string")
+    row = valid_rows(with_category_text(df, truncate=True)).first()
+    assert (row["category"], row["message"]) == ("spam", "win")
