@@ -29,12 +29,25 @@ def _source(spark: SparkSession, folder: str, pattern: str, files_per_batch: int
     return landing_stream(spark, folder, pattern, schema, files_per_batch)
 
 
-def cart_table(spark: SparkSession, state: StreamState, before_batch: int | None = None) -> DataFrame:
+def cart_table(
+    spark: SparkSession,
+    state: StreamState,
+    before_batch: int | None = None,
+    only: DataFrame | None = None,
+) -> DataFrame:
     """The latest version of each cart over the batches written so far
-    (only batches before ``before_batch`` when given)."""
+    (only batches before ``before_batch`` when given, and only the carts
+    listed in ``only``).
+
+    The cart filter is applied before the latest-version window; as the
+    window is partitioned by cart, that gives the same rows while only the
+    listed carts' versions are shuffled.
+    """
     versions = read_batches(spark, state, "versions", CART_SCHEMA)
     if before_batch is not None:
         versions = versions.filter(F.col("batch") < before_batch)
+    if only is not None:
+        versions = versions.join(only, "cart_id", "left_semi")
     return latest_versions(versions.select(*CART_COLUMNS))
 
 
@@ -85,8 +98,8 @@ def daily_item_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_versions(batch, state, batch_id)
         touched = batch.select("cart_id").distinct()
-        before = cart_table(spark, state, before_batch=batch_id).join(touched, "cart_id", "left_semi")
-        after = cart_table(spark, state, before_batch=batch_id + 1).join(touched, "cart_id", "left_semi")
+        before = cart_table(spark, state, before_batch=batch_id, only=touched)
+        after = cart_table(spark, state, before_batch=batch_id + 1, only=touched)
         changes = (
             _day_items(after).withColumn("delta", F.lit(1))
             .unionByName(_day_items(before).withColumn("delta", F.lit(-1)))
