@@ -17,7 +17,7 @@ from tablelearn.sources.tables import read_table, rejected_rows, valid_rows
 TABLE = "biopsy_lines"
 WIDTH = 8
 SEED = 1
-# The reference's solver settings; with no penalty they do not move the optimum.
+# Iterative-solver settings; with no penalty they do not move the optimum.
 TOL, MAX_ITER = 0.1, 100
 
 

@@ -27,7 +27,7 @@ from tablelearn.sources.tables import read_table
 from tablelearn.workspace import materialize
 
 TABLE = "cart_lines"
-# Reference thresholds for whole-table mining.
+# Default thresholds for whole-table mining.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.3, 0.8
 # Per-store mining: share of a store's baskets, with a floor in baskets.
 STORE_SHARE, STORE_FLOOR, STORE_CONFIDENCE = 0.05, 10, 0.5

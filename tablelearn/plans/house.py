@@ -23,7 +23,7 @@ TABLE = "house_rows"
 FEATURES = list(range(13))
 LABEL = 13
 SEED = 2
-# The reference's solver settings; with no penalty they do not move the optimum.
+# Iterative-solver settings; with no penalty they do not move the optimum.
 TOL, MAX_ITER = 1e-6, 10
 
 

@@ -19,7 +19,7 @@ def points(spark: SparkSession, tables_dir: str, table: str, width: int, keep: l
 
 
 def split(df: DataFrame, key: str, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The reference 80/20 split, by hash of ``key``."""
+    """The 80/20 train/test split, by hash of ``key``."""
     return keyed_split(df, key, seed, 0.8)
 
 

@@ -1,7 +1,7 @@
 """Sensor readings: 3-D points in a few dense groups, with rare outliers.
 
 A reading is valid when its line is exactly three finite numbers; re-sent
-rows are identical copies and count once.  K-means uses the reference
+rows are identical copies and count once.  K-means uses these
 settings: Euclidean distance, at most 20 iterations, seed 1, tolerance
 1e-4, and parallel initialisation in 2 steps.
 """

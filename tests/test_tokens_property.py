@@ -11,7 +11,7 @@ from tablelearn.functions.text import non_empty_tokens, word_tokens
 ALPHABET = st.sampled_from(["a", "B", " ", " ", "\t", "\n", "\x01", "\x1f", "é", ",", " ", "\x7f", "語"])
 
 
-def reference_tokens(text):
+def piecewise_tokens(text):
     pieces = [p.strip("".join(chr(c) for c in range(0x21))) for p in text.split(" ")]
     while pieces and pieces[-1] == "":
         pieces.pop()
@@ -25,6 +25,6 @@ def test_tokens_match_definition(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
     rows = df.select("i", word_tokens(F.col("t")).alias("w"), non_empty_tokens(F.col("t")).alias("n")).collect()
     for r in rows:
-        want = reference_tokens(texts[r["i"]])
+        want = piecewise_tokens(texts[r["i"]])
         assert r["w"] == want, repr(texts[r["i"]])
         assert r["n"] == [t for t in want if t != ""], repr(texts[r["i"]])
