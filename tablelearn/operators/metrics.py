@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Held-out accuracy of 0/1 predictions, as the total absolute label error
-# over the row count.  Only meaningful for labels 0 and 1.
+# over the row count.  Only meaningful for labels 0 and 1, so any other
+# label fails the query within the same aggregate.
 BINARY_ACCURACY_SQL = (
-    "SELECT 1 - sum(abs(label - prediction)) / count(*) AS accuracy, count(*) AS n FROM {scored}"
+    "SELECT IF(max(label NOT IN (0.0, 1.0)), raise_error('binary accuracy needs labels 0 and 1'), "
+    "1 - sum(abs(label - prediction)) / count(*)) AS accuracy, count(*) AS n FROM {scored}"
 )
 
 
@@ -24,11 +26,9 @@ def regression_metrics(scored: DataFrame, label: str = "label", prediction: str
 
 def binary_accuracy(scored: DataFrame) -> DataFrame:
     """One row ``(accuracy, n)`` by the SQL formula over ``label`` and
-    ``prediction``.  Rejects labels other than 0 and 1."""
-    bad = scored.filter(~F.col("label").isin(0.0, 1.0)).limit(1).count()
-    if bad:
-        raise ValueError("binary accuracy needs labels 0 and 1")
-    return scored.sparkSession.sql(BINARY_ACCURACY_SQL, scored=scored.select("label", "prediction"))
+    ``prediction``.  Fails on labels other than 0 and 1; null on no rows."""
+    result = scored.sparkSession.sql(BINARY_ACCURACY_SQL, scored=scored.select("label", "prediction"))
+    return result.select(result["accuracy"].cast("double").alias("accuracy"), "n")
 
 
 def multiclass_accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

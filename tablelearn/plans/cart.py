@@ -111,12 +111,16 @@ def item_support(spark: SparkSession, tables_dir: str, cut: float = SUPPORT_REPO
 
     Counting is exact: one pass over the baskets with partial
     aggregation, whose state holds one counter per distinct item and task,
-    so the result meets any error bound.
+    so the result meets any error bound.  Each basket also contributes a
+    null item, whose count is the number of baskets.
     """
     b = all_baskets(spark, tables_dir)
-    n = b.count()
-    counts = b.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("c"))
-    return counts.select("item", (F.col("c") / F.lit(float(n))).alias("support")).filter(F.col("support") >= cut)
+    rows = b.select(F.explode(F.concat("items", F.array(F.lit(None).cast("string")))).alias("item"))
+    counts = materialize(rows.groupBy("item").agg(F.count("*").alias("c")))
+    n = counts.filter(F.col("item").isNull()).first()
+    total = float(n["c"]) if n is not None else 0.0
+    found = counts.filter(F.col("item").isNotNull()).select("item", (F.col("c") / F.lit(total)).alias("support"))
+    return found.filter(F.col("support") >= cut)
 
 
 # Stores whose estimate is below this are counted exactly.

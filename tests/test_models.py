@@ -113,3 +113,13 @@ def test_kmeans_assignment_and_round_trip(spark, scratch):
     assert math.isclose(cost(df, centres), model.summary.trainingCost, rel_tol=1e-9)
     model.write().save(f"{scratch}/km")
     assert centres_of(KMeansModel.load(f"{scratch}/km")) == centres
+
+
+def test_binary_accuracy_rejects_other_labels(spark):
+    import pytest
+
+    ok = spark.createDataFrame([(1.0, 1.0), (0.0, 1.0)], "label double, prediction double")
+    assert binary_accuracy(ok).first()["accuracy"] == 0.5
+    bad = spark.createDataFrame([(2.0, 1.0)], "label double, prediction double")
+    with pytest.raises(Exception, match="labels 0 and 1"):
+        binary_accuracy(bad).collect()
