@@ -126,9 +126,10 @@ def threshold_logistic_job(spark: SparkSession, tables_dir: str, threshold: floa
     scored = score_logistic(model, test, threshold=threshold)
     return scored.agg(
         (F.lit(1.0) - F.sum(F.abs(F.col("label") - F.col("prediction"))) / F.count("*")).alias("accuracy"),
-        (
+        F.when(
+            F.sum((F.col("label") == 1.0).cast("double")) > 0,
             F.sum(((F.col("label") == 1.0) & (F.col("prediction") == 1.0)).cast("double"))
-            / F.sum((F.col("label") == 1.0).cast("double"))
+            / F.sum((F.col("label") == 1.0).cast("double")),
         ).alias("recall"),
         F.count("*").alias("n"),
     )

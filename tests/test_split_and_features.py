@@ -61,3 +61,19 @@ def test_scaler_stats_and_standardize(spark):
             assert abs(statistics.mean(col)) < 1e-12 and math.isclose(statistics.stdev(col), 1.0)
     single = scaler_stats(spark.createDataFrame([([2.0],)], "features array<double>"), 1)
     assert single.std == [0.0]
+
+
+def test_stored_date_ignores_session_zone(spark):
+    import datetime as dt
+
+    from tablelearn.functions.time import stored_date
+
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 1, 23, 30),)], "t timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert df.select(stored_date(df, "t").alias("d")).first()["d"] == dt.date(2025, 1, 1)
+        zoned = spark.createDataFrame([(dt.datetime(2025, 1, 1, 23, 30),)], "t timestamp")
+        utc_day = zoned.select(F.to_date(F.convert_timezone(F.lit("America/New_York"), F.lit("UTC"), F.col("t").cast("timestamp_ntz"))).alias("d")).first()["d"]
+        assert zoned.select(stored_date(zoned, "t").alias("d")).first()["d"] == utc_day
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
