@@ -20,7 +20,7 @@ BRAND_SUPPORT, BRAND_CONFIDENCE = 0.02, 0.15
 def order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order: ``n`` line rows, ``q`` total quantity, ``revenue`` total
     price (non-null values only).  One hash aggregate, partial per task."""
-    items = read_table(spark, tables_dir, "lineitem", ["l_orderkey", "l_quantity", "l_extendedprice"])
+    items = read_table(spark, tables_dir, "lineitem", ["l_orderkey", "l_quantity", "l_extendedprice"], spread_narrow=False)
     return items.groupBy("l_orderkey").agg(
         F.count("*").cast("double").alias("n"),
         F.sum("l_quantity").cast("double").alias("q"),
@@ -55,8 +55,8 @@ def brand_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     its measured size is under the broadcast limit, and otherwise shuffles
     both sides by part key.
     """
-    items = read_table(spark, tables_dir, "lineitem", ["l_orderkey", "l_partkey"])
-    parts = read_table(spark, tables_dir, "part", ["p_partkey", "p_brand"]).filter(F.col("p_brand").isNotNull())
+    items = read_table(spark, tables_dir, "lineitem", ["l_orderkey", "l_partkey"], spread_narrow=False)
+    parts = read_table(spark, tables_dir, "part", ["p_partkey", "p_brand"], spread_narrow=False).filter(F.col("p_brand").isNotNull())
     pairs = items.join(parts, items["l_partkey"] == parts["p_partkey"]).select("l_orderkey", "p_brand").distinct()
     return pairs.groupBy("l_orderkey").agg(F.collect_list("p_brand").alias("items"))
 

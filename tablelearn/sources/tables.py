@@ -25,12 +25,23 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """``<folder>/<name>.parquet`` as a DataFrame, spread over the cores."""
+def read_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    columns: list[str] | None = None,
+    spread_narrow: bool = True,
+) -> DataFrame:
+    """``<folder>/<name>.parquet`` as a DataFrame.
+
+    ``spread_narrow`` deals a narrow scan over all cores before per-row
+    parsing; jobs that aggregate first should pass False, since a partial
+    aggregate on the scan task is cheaper than an extra shuffle.
+    """
     df = spark.read.parquet(table_path(folder, name))
     if columns:
         df = df.select(*columns)
-    return spread(df)
+    return spread(df) if spread_narrow else df
 
 
 def parse_once(parsed: DataFrame) -> DataFrame:
