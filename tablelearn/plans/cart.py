@@ -36,7 +36,7 @@ SUPPORT_REPORT_CUT = 0.01
 
 
 def carts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, TABLE, CART_COLUMNS)
+    return read_table(spark, tables_dir, TABLE, CART_COLUMNS, spread_narrow=False)
 
 
 def all_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:

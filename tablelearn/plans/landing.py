@@ -54,7 +54,7 @@ def _profile(df: DataFrame, table: str, id_col: str, time_col: str) -> DataFrame
 
 
 def landing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parts = [_profile(read_table(spark, tables_dir, t), t, i, ts) for t, i, ts in LANDING]
+    parts = [_profile(read_table(spark, tables_dir, t, spread_narrow=False), t, i, ts) for t, i, ts in LANDING]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -45,7 +45,7 @@ def delimited_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = JobOutputs(spark, "delimited-quarantine")
     house = with_positional_csv(read_table(spark, tables_dir, "house_rows", ["row_id", "line"]), list(range(13)), 13)
     biopsy = with_labelled_dense(read_table(spark, tables_dir, "biopsy_lines", ["sample_id", "line"]), 8)
-    sensor_raw = read_table(spark, tables_dir, "sensor_points", ["point_id", "line"]).dropDuplicates(["point_id"])
+    sensor_raw = read_table(spark, tables_dir, "sensor_points", ["point_id", "line"], spread_narrow=False).dropDuplicates(["point_id"])
     sensor = with_dense(sensor_raw, 3)
     sms = with_category_text(read_table(spark, tables_dir, "sms_inbox", ["msg_id", "line"]))
     parts = [

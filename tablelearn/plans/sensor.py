@@ -29,7 +29,7 @@ SWEEP = range(2, 7)
 
 
 def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_table(spark, tables_dir, TABLE).dropDuplicates(["point_id"])
+    raw = read_table(spark, tables_dir, TABLE, spread_narrow=False).dropDuplicates(["point_id"])
     return with_dense(raw, DIMS)
 
 
