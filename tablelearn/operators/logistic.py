@@ -38,7 +38,10 @@ def fit_logistic(
     """Fit on rows with a 0/1 label and an ``array<double>`` or vector."""
     dtype = train.schema[features_col].dataType.simpleString()
     feats = to_vector(F.col(features_col)) if dtype.startswith("array") else F.col(features_col)
-    data = train.select(feats.alias("features"), F.col(label_col).cast("double").alias("label"))
+    # Each iteration is a distributed pass whose cost grows with the task
+    # count: rebalance the rows into size-based partitions (adaptive
+    # execution's advisory size), few for small inputs, many for large.
+    data = train.select(feats.alias("features"), F.col(label_col).cast("double").alias("label")).hint("rebalance")
     est = LogisticRegression(
         featuresCol="features",
         labelCol="label",
