@@ -8,7 +8,6 @@ A single entropy tree (depth 3, 6 bins) is split with seed 33 on
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelearn.functions.vectors import dense_from_sparse
 from tablelearn.operators.metrics import multiclass_accuracy

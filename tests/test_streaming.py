@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tablelearn.sources.baskets import latest_versions
 from tablelearn.streaming import carts
