@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.split import split_name
-from tablelearn.operators.logistic import coefficient_rows, fit_logistic, score_logistic
+from tablelearn.operators.logistic import coefficient_rows, fit_logistic, score_logistic, with_threshold
 from tablelearn.operators.metrics import binary_accuracy, threshold_table
 from tablelearn.plans import labelled
 from tablelearn.plans import sql_parts
@@ -123,7 +123,8 @@ def threshold_logistic_job(spark: SparkSession, tables_dir: str, threshold: floa
     """Cut-off moved to 0.3 on a copy of the model: accuracy and recall."""
     train, test = train_test(spark, tables_dir)
     model = _plain_model(train)
-    scored = score_logistic(model, test, threshold=threshold)
+    cautious = with_threshold(model, threshold)
+    scored = score_logistic(cautious, test)
     return scored.agg(
         (F.lit(1.0) - F.sum(F.abs(F.col("label") - F.col("prediction"))) / F.count("*")).alias("accuracy"),
         F.when(
