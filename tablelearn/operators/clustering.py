@@ -36,9 +36,23 @@ def centres_of(model: KMeansModel) -> list[list[float]]:
     return [[float(v) for v in c] for c in model.clusterCenters()]
 
 
+# Models up to this many coordinates (k times dimension) are unrolled into
+# generated code; larger ones use one array literal and lambda functions,
+# so the expression size does not grow with the model.
+UNROLL_COORDINATES = 256
+
+
 def squared_distances(features, centres: list[list[float]]) -> Column:
     """``array<double>``: squared distance from the point to each centre."""
     features = F.col(features) if isinstance(features, str) else features
+    if sum(len(c) for c in centres) > UNROLL_COORDINATES:
+        table = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
+        return F.transform(
+            table,
+            lambda c: F.aggregate(
+                F.zip_with(features, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
+            ),
+        )
     parts = []
     for centre in centres:
         total = None

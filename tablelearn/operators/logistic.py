@@ -62,15 +62,6 @@ def with_threshold(model: LogisticRegressionModel, threshold: float) -> Logistic
     return model.copy({model.threshold: threshold})
 
 
-def margin_expr(model: LogisticRegressionModel, features) -> Column:
-    """``b + w.x`` over an ``array<double>`` column, as an expression."""
-    features = F.col(features) if isinstance(features, str) else features
-    total = F.lit(float(model.intercept))
-    for j, w in enumerate(model.coefficients.toArray()):
-        total = total + features.getItem(j) * F.lit(float(w))
-    return total
-
-
 def score_logistic(model: LogisticRegressionModel, df: DataFrame, features_col: str = "features", threshold: float | None = None) -> DataFrame:
     """Append ``margin``, ``probability`` (of class 1) and ``prediction``.
 

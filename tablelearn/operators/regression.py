@@ -63,14 +63,27 @@ def coefficient_table(model, names: list[str], with_intercept: bool = True) -> D
     return session.createDataFrame(rows, "term string, weight double")
 
 
+# Models with up to this many weights are scored by an unrolled
+# expression; wider ones by the fitted model's own transform.
+UNROLL_WEIGHTS = 256
+
+
 def predict_linear(model, df: DataFrame, features_col: str = "features") -> DataFrame:
-    """Append ``prediction`` = ``b + w.x`` as a column expression."""
+    """Append ``prediction`` = ``b + w.x``.
+
+    Narrow models become one generated arithmetic expression; wide ones
+    (sparse text vectors, say) use the model's transform, so the
+    expression size never grows with the feature count.
+    """
     weights = [float(w) for w in model.coefficients.toArray()]
-    feats = F.col(features_col)
-    if not df.schema[features_col].dataType.simpleString().startswith("array"):
-        feats = vector_values(feats)
-    terms = [feats.getItem(j) * F.lit(w) for j, w in enumerate(weights)]
+    is_array = df.schema[features_col].dataType.simpleString().startswith("array")
+    if len(weights) > UNROLL_WEIGHTS:
+        data = df.withColumn("_vec", to_vector(F.col(features_col)) if is_array else F.col(features_col))
+        scorer = model.copy()
+        scorer.setFeaturesCol("_vec").setPredictionCol("prediction")
+        return scorer.transform(data.drop("prediction") if "prediction" in data.columns else data).drop("_vec")
+    feats = F.col(features_col) if is_array else vector_values(F.col(features_col))
     total = F.lit(float(model.intercept))
-    for t in terms:
-        total = total + t
+    for j, w in enumerate(weights):
+        total = total + feats.getItem(j) * F.lit(w)
     return df.withColumn("prediction", total)

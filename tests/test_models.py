@@ -123,3 +123,30 @@ def test_binary_accuracy_rejects_other_labels(spark):
     bad = spark.createDataFrame([(2.0, 1.0)], "label double, prediction double")
     with pytest.raises(Exception, match="labels 0 and 1"):
         binary_accuracy(bad).collect()
+
+
+def test_large_models_use_the_array_path(spark, monkeypatch):
+    import tablelearn.operators.clustering as clustering
+
+    rng = random.Random(9)
+    centres = [[rng.uniform(-5, 5) for _ in range(4)] for _ in range(6)]
+    pts = spark.createDataFrame([(i, [rng.uniform(-5, 5) for _ in range(4)]) for i in range(200)], "id long, features array<double>")
+    unrolled = {r["id"]: (r["cluster"], r["distance"]) for r in assign(pts, centres).collect()}
+    monkeypatch.setattr(clustering, "UNROLL_COORDINATES", 0)
+    arrays = {r["id"]: (r["cluster"], r["distance"]) for r in clustering.assign(pts, centres).collect()}
+    assert unrolled.keys() == arrays.keys()
+    for k in unrolled:
+        assert unrolled[k][0] == arrays[k][0] and math.isclose(unrolled[k][1], arrays[k][1], rel_tol=1e-12)
+
+
+def test_wide_linear_models_score_by_transform(spark, monkeypatch):
+    import tablelearn.operators.regression as regression
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(60, 3))
+    df = spark.createDataFrame([(list(map(float, a)), float(a.sum())) for a in x], "features array<double>, label double")
+    model = fit_linear(df)
+    narrow = [r["prediction"] for r in regression.predict_linear(model, df).collect()]
+    monkeypatch.setattr(regression, "UNROLL_WEIGHTS", 0)
+    wide = [r["prediction"] for r in regression.predict_linear(model, df).collect()]
+    assert np.allclose(narrow, wide, rtol=1e-12)
