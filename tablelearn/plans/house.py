@@ -79,6 +79,22 @@ def test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linear.test_predictions(model, test, "row_id")
 
 
+def region_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of the price model per region: ``(region_code, n,
+    mae, mse, bias)``, to find regions the linear model serves badly.
+    One aggregate with partial sums, so a region holding a large share of
+    listings costs no more than any other."""
+    model, test = _model(spark, tables_dir)
+    scored = linear.test_predictions(model, test, "row_id").join(test.select("row_id", "region_code"), "row_id")
+    err = F.col("error")
+    return scored.groupBy("region_code").agg(
+        F.count("*").alias("n"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err * err).alias("mse"),
+        F.avg(err).alias("bias"),
+    )
+
+
 # Reference SQL (DuckDB).
 _FIELD = sql_parts.trimmed_piece("f[i]")
 _ROWS = f"""rows AS (

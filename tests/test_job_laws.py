@@ -154,3 +154,14 @@ def test_stream_results_equal_batch(spark, tables):
     streamed = {r["point_id"]: (r["cluster"], r["distance"]) for r in streams.sensor_assign(spark, tables).collect()}
     scored = {r["point_id"]: (r["cluster"], r["distance"]) for r in sensor.score_saved(spark, tables).collect()}
     assert streamed == scored
+
+
+def test_region_errors_add_up(spark, tables):
+    from tablelearn.plans import house
+
+    regions = house.region_errors(spark, tables).collect()
+    overall = house.price_linear_job(spark, tables).first()
+    n = sum(r["n"] for r in regions)
+    assert n == overall["n"]
+    assert math.isclose(sum(r["mae"] * r["n"] for r in regions) / n, overall["mae"], rel_tol=1e-9)
+    assert math.isclose(sum(r["mse"] * r["n"] for r in regions) / n, overall["mse"], rel_tol=1e-9)
