@@ -87,6 +87,28 @@ def score_saved(spark: SparkSession, tables_dir: str, model_id: str = SCORING_MO
     return assign(points(spark, tables_dir), centres).select("point_id", "cluster", "distance")
 
 
+# A reading is an outlier beyond this multiple of its cluster's mean distance.
+OUTLIER_FACTOR = 3.0
+
+
+def device_outliers(spark: SparkSession, tables_dir: str, model_id: str = SCORING_MODEL) -> DataFrame:
+    """Per device: valid readings, and how many lie farther from their
+    nearest saved centre than ``OUTLIER_FACTOR`` times that cluster's mean
+    distance.  Cluster means come from one small aggregate (one row per
+    cluster) joined back; devices are counted with partial aggregation."""
+    centres = load_centres(read_table(spark, tables_dir, CENTRES), model_id)
+    scored = assign(points(spark, tables_dir), centres)
+    means = scored.groupBy("cluster").agg(F.avg("distance").alias("_mean"))
+    flagged = scored.join(means, "cluster").withColumn(
+        "_out", (F.col("distance") > F.lit(OUTLIER_FACTOR) * F.col("_mean")).cast("long")
+    )
+    return flagged.groupBy("device_code").agg(
+        F.count("*").alias("readings"),
+        F.sum("_out").alias("outliers"),
+        (F.sum("_out") / F.count("*")).alias("outlier_share"),
+    )
+
+
 def saved_model_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per complete saved model: k, readings and the k-means cost.
 

@@ -165,3 +165,18 @@ def test_region_errors_add_up(spark, tables):
     assert n == overall["n"]
     assert math.isclose(sum(r["mae"] * r["n"] for r in regions) / n, overall["mae"], rel_tol=1e-9)
     assert math.isclose(sum(r["mse"] * r["n"] for r in regions) / n, overall["mse"], rel_tol=1e-9)
+
+
+def test_device_outliers_match_brute_force(spark, tables):
+    rows = {r["device_code"]: r for r in sensor.device_outliers(spark, tables).collect()}
+    scored = sensor.score_saved(spark, tables).join(sensor.points(spark, tables).select("point_id", "device_code"), "point_id").collect()
+    by_cluster = {}
+    for r in scored:
+        by_cluster.setdefault(r["cluster"], []).append(r["distance"])
+    means = {k: sum(v) / len(v) for k, v in by_cluster.items()}
+    want = Counter()
+    total = Counter()
+    for r in scored:
+        total[r["device_code"]] += 1
+        want[r["device_code"]] += int(r["distance"] > sensor.OUTLIER_FACTOR * means[r["cluster"]])
+    assert {k: (v["readings"], v["outliers"]) for k, v in rows.items()} == {k: (total[k], want[k]) for k in total}
