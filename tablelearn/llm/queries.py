@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm import decontamination, licence_scan, secret_scan
+from tablelearn.llm import curve_sharding, decontamination, licence_scan, secret_scan, source_mixing
 from tablelearn.llm import token_files as tokens
 from tablelearn.sources.tables import table_path
 from tablelearn.workspace import new_folder
@@ -59,3 +59,37 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
         _read(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     )
     return tokens.read_token_counts(spark, path)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix whose sources have fixed
+    weights: ``(doc_id, size, source_size, target, taken)``."""
+    documents = _read(spark, folder, "documents").select("doc_id", "text", "source")
+    mixed = source_mixing.mix_sources(documents)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixed.select("row.doc_id", "size", "source_size", "target", taken)
+
+
+SHARDS = 24
+SHARD_COLUMNS = ["source", "lang", "n_chars"]
+
+
+def shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document and its place there, with near equal bytes
+    in every shard: ``(doc_id, size, text_crc32, law, shard, slot,
+    grown_shard)``.  ``grown_shard`` is null: these shards are cut anew when
+    their number changes."""
+    text = F.coalesce("text", F.lit(""))
+    documents = _read(spark, folder, "documents").select(
+        "doc_id", *SHARD_COLUMNS, (F.octet_length(text) + 8).alias("bytes"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    placed = curve_sharding.shard_documents(documents, SHARD_COLUMNS, F.col("bytes"), SHARDS)
+    return placed.select(
+        "row.doc_id",
+        "size",
+        "row.text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
