@@ -31,19 +31,21 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -
     """
     words = F.split(F.col(text_column), _WHITE_SPACE)
     pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.xxhash64(a, b))
+    own = [f"key{k}" for k in range(len(keys))]  # the callers' names could clash with those below
     kmers = texts.filter(F.rlike(F.col(text_column), F.lit(r"[^\x20\x09-\x0D]")))
-    kmers = kmers.select(*keys, F.posexplode(pairs).alias("pos", "kmer"))
-    nth = F.row_number().over(Window.partitionBy(*keys, "kmer").orderBy("pos"))
-    numbered = kmers.select(*keys, F.col("pos").cast("long").alias("pos"), F.xxhash64("kmer", nth).alias("hash"))
-    numbered = numbered.withColumns({"entry": F.pmod("hash", F.lit(ENTRIES)), "part": F.shiftright("hash", 6).bitwiseAND(1)})
+    kmers = kmers.select(*(F.col(key).alias(name) for key, name in zip(keys, own, strict=True)), F.posexplode(pairs).alias("pos", "kmer"))
+    nth = F.row_number().over(Window.partitionBy(*own, "kmer").orderBy("pos"))
+    numbered = kmers.select(*own, F.col("pos").cast("long").alias("pos"), F.xxhash64("kmer", nth).alias("hash"))
+    numbered = numbered.withColumns({"entry": F.pmod("hash", F.lit(ENTRIES)), "place": F.shiftright("hash", 6).bitwiseAND(1)})
     least = {}
-    for part in range(TUPLE):
-        least[f"hash{part}"] = F.expr(f"min(hash) FILTER (WHERE part = {part})")
-        least[f"pos{part}"] = F.expr(f"min_by(pos, hash) FILTER (WHERE part = {part})")
-    tuples = numbered.groupBy(*keys, "entry").agg(*(c.alias(name) for name, c in least.items()))
+    for place in range(TUPLE):
+        least[f"hash{place}"] = F.expr(f"min(hash) FILTER (WHERE place = {place})")
+        least[f"pos{place}"] = F.expr(f"min_by(pos, hash) FILTER (WHERE place = {place})")
+    tuples = numbered.groupBy(*own, "entry").agg(*(c.alias(name) for name, c in least.items()))
     in_order = F.when(F.col("pos0") > F.col("pos1"), F.xxhash64("hash1", "hash0")).otherwise(F.xxhash64("hash0", "hash1"))
     value = F.shiftleft("entry", 24) + F.shiftrightunsigned(in_order, 40)
-    return tuples.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("signature"))
+    found = tuples.groupBy(*own).agg(F.sort_array(F.collect_list(value)).alias("signature"))
+    return found.select(*(F.col(name).alias(key) for key, name in zip(keys, own, strict=True)), "signature")
 
 
 def as_text(signature: Column) -> Column:
