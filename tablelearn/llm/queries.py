@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm import curve_sharding, decontamination, licence_scan, secret_scan, source_mixing
 from tablelearn.llm import token_files as tokens
+from tablelearn.llm import toxicity as toxic
 from tablelearn.sources.tables import table_path
 from tablelearn.workspace import new_folder
 
@@ -93,3 +94,14 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the
+    labels: ``(doc_id, held_out, score, predicted)``."""
+    documents = _read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxic.fit(documents, _read(spark, folder, "labels"), usable=~held_out)
+    return toxic.score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxic.REJECT_FROM).cast("int").alias("predicted")
+    )
