@@ -31,8 +31,8 @@ LANES, BLOCK_IDS = 32, 16_384
 SEGMENT_IDS = 2_000_000  # a segment closes with the document that reaches this many
 SCALE_BITS = 20  # frequencies of a table add up to 2**SCALE_BITS
 _LOW = 1 << 31  # a state stays in [_LOW, _LOW << 32) between ids
-_CACHED_WORDS = 500_000
-_SPECIAL = "<|endoftext|>"
+_CACHED_WORDS = 1_000_000
+_MARKS = (".", ",")
 _LONG_GAP = re.compile(r" (?<!\S )(?!\S)")  # a space with white space, or nothing, on both sides
 
 _CODED = ("symbols", "frequencies", "states", "words", "offsets", "checksums")
@@ -131,6 +131,11 @@ class WordCache:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        # Every character of a byte-level token stands for one byte; added tokens are plain text.
+        vocabulary = self.tokenizer.get_vocab()
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.lengths[i] = len(token)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > _CACHED_WORDS:
@@ -143,19 +148,25 @@ class WordCache:
         ]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words many at a time, with a special token between
-        them: one call for each word would cost more than its encoding."""
-        plain = [word for word in words if _SPECIAL not in word]
-        self.known |= {word: self._alone(word) for word in words if _SPECIAL in word}
-        special = self.tokenizer.token_to_id(_SPECIAL)
-        for at in range(0, len(plain), 2000):
-            part = plain[at : at + 2000]
-            joined = self.tokenizer.encode_batch_fast([_SPECIAL.join(part)], add_special_tokens=False)[0]
+        """Encode new words many at a time, one after another as in a text:
+        one call for each would cost more than its encoding.  The lengths of
+        the tokens tell where a word ends."""
+        # A full stop or comma after a letter is a token of its own.
+        marked = [word for word in words if word[-1:] in _MARKS and word[-2:-1].isalpha() and word[0] == " "]
+        words = list({word[:-1] for word in marked}.difference(self.known).union({*words}.difference(marked)))
+        usual = [word for word in words if len(word) > 1 and word[0] == " " and not (word[1].isspace() or word[-1].isspace())]
+        self.known |= {word: self._alone(word) for word in {*words}.difference(usual)}
+        for at in range(0, len(usual), 2000):
+            part = usual[at : at + 2000]
+            joined = self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0]
             ids = np.array(joined.ids, np.uint32)
+            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(word.encode()) for word in part])) + 1
             data, start = ids.tobytes(), 0
-            for word, end in zip(part, [*np.flatnonzero(ids == special).tolist(), len(ids)], strict=True):
+            for word, end in zip(part, ends.tolist(), strict=True):
                 self.known[word] = data[4 * start : 4 * end]
-                start = end + 1
+                start = end
+        marks = {mark: self._alone(mark) for mark in _MARKS}
+        self.known |= {word: self.known[word[:-1]] + marks[word[-1]] for word in marked}
 
     def _alone(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
