@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm import curve_sharding, decontamination, licence_scan, secret_scan, source_mixing
+from tablelearn.llm import near_duplicates as near
 from tablelearn.llm import token_files as tokens
 from tablelearn.llm import toxicity as toxic
 from tablelearn.sources.tables import table_path
@@ -105,3 +106,9 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxic.score_texts(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxic.REJECT_FROM).cast("int").alias("predicted")
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly equal documents that each belongs to, on runs of
+    two words: ``(doc_id, n_shingles, component_id, kept)``."""
+    return near.group_near_duplicates(_read(spark, folder, "documents"), shingle_words=2)
