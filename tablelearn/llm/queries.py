@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm import curve_sharding, decontamination, licence_scan, secret_scan, source_mixing
+from tablelearn.llm import curve_sharding, decontamination, language_model, licence_scan, secret_scan, source_mixing
 from tablelearn.llm import near_duplicates as near
 from tablelearn.llm import token_files as tokens
 from tablelearn.llm import toxicity as toxic
@@ -112,3 +112,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of nearly equal documents that each belongs to, on runs of
     two words: ``(doc_id, n_shingles, component_id, kept)``."""
     return near.group_near_duplicates(_read(spark, folder, "documents"), shingle_words=2)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a language model learned
+    from six sevenths of them, beside that by word counts alone: ``(doc_id,
+    held_out, n_tokens, n_known, train_tokens, base_score, score)``."""
+    documents = _read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model = language_model.fit(documents.filter(~held_out))
+    scores = language_model.score_documents(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
