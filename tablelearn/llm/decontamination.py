@@ -65,11 +65,11 @@ def size_class(n: int) -> int:
 class ItemIndex:
     """A block of items by size partition: each MinHash value -> its items."""
 
-    def __init__(self, items: list[tuple[object, str]]):
+    def __init__(self, items: list[tuple[object, str | None]]):
         self.shingles = {}
         self.tables: dict[int, dict[tuple[int, int], list]] = {}
         for item, text in items:
-            own = np.unique(shingles([text])[0])
+            own = np.unique(shingles([text or ""])[0])
             if len(own):
                 self.shingles[item] = own
                 table = self.tables.setdefault(size_class(len(own)), defaultdict(list))
