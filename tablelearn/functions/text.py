@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``\z`` is the very end; ``$`` would also match before a last line break.
 # Control characters and the space, U+0000 to U+0020: what a JVM string
 # trim removes from both ends of a token.
 _EDGE = r"[\x00-\x20]"
-_EDGES = rf"^{_EDGE}+|{_EDGE}+$"
+_EDGES = rf"^{_EDGE}+|{_EDGE}+\z"
 
 
 def _as_col(c) -> Column:
@@ -37,7 +38,7 @@ def after_first(text, sep: str = ",") -> Column:
 # Control characters (below the space) that touch a space or an end of the
 # text: exactly what trimming every space-separated piece removes, since
 # pieces hold no spaces.
-_EDGE_CONTROLS = r"(?<=^| )[\x00-\x1f]+|[\x00-\x1f]+(?=$| )"
+_EDGE_CONTROLS = r"(?<=^| )[\x00-\x1f]+|[\x00-\x1f]+(?=\z| )"
 
 
 def _strip_piece_edges(text: Column) -> Column:

@@ -12,27 +12,39 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelearn.plans import sms
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.centres import load_centres
-from tablelearn.sources.tables import read_table
+from tablelearn.sources.tables import read_table, table_path
 from tablelearn.streaming import carts, scoring
 
 
-def _pattern(table: str) -> str:
-    return f"{table}.parquet"
+FILES_PER_BATCH = 1000
+
+
+def _source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str]:
+    """The folder to stream a table from, and which of its files: the table's
+    own folder of part files, or the one file among those of other tables."""
+    path = table_path(tables_dir, table)
+    files = spark.read.parquet(path).inputFiles()
+    if any(not file.endswith(f"/{table}.parquet") for file in files):
+        return path, "*.parquet"
+    return tables_dir, f"{table}.parquet"
 
 
 def cart_ingest(spark: SparkSession, tables_dir: str, state_folder: str | None = None) -> DataFrame:
     state = state_folder or JobOutputs(spark, "cart-stream").folder
-    return carts.ingest(spark, tables_dir, state, _pattern("cart_lines"), files_per_batch=1)
+    folder, files = _source(spark, tables_dir, "cart_lines")
+    return carts.ingest(spark, folder, state, files, files_per_batch=FILES_PER_BATCH)
 
 
 def cart_daily_item_counts(spark: SparkSession, tables_dir: str, state_folder: str | None = None) -> DataFrame:
     state = state_folder or JobOutputs(spark, "cart-day-items").folder
-    return carts.daily_item_counts(spark, tables_dir, state, _pattern("cart_lines"), files_per_batch=1)
+    folder, files = _source(spark, tables_dir, "cart_lines")
+    return carts.daily_item_counts(spark, folder, state, files, files_per_batch=FILES_PER_BATCH)
 
 
 def cart_itemsets_refresh(spark: SparkSession, tables_dir: str, state_folder: str | None = None) -> DataFrame:
     state = state_folder or JobOutputs(spark, "cart-itemsets").folder
-    return carts.itemsets_refresh(spark, tables_dir, state, pattern=_pattern("cart_lines"), files_per_batch=1)
+    folder, files = _source(spark, tables_dir, "cart_lines")
+    return carts.itemsets_refresh(spark, folder, state, pattern=files, files_per_batch=FILES_PER_BATCH)
 
 
 def sms_scoring(spark: SparkSession, tables_dir: str, state_folder: str | None = None) -> DataFrame:
@@ -40,10 +52,12 @@ def sms_scoring(spark: SparkSession, tables_dir: str, state_folder: str | None =
     out = JobOutputs(spark, "sms-stream")
     model, _, _ = sms.fitted_model(spark, tables_dir, out)
     state = state_folder or out.path("stream")
-    return scoring.score_messages(spark, model, tables_dir, state, _pattern("sms_inbox"), files_per_batch=1)
+    folder, files = _source(spark, tables_dir, "sms_inbox")
+    return scoring.score_messages(spark, model, folder, state, files, files_per_batch=FILES_PER_BATCH)
 
 
 def sensor_assign(spark: SparkSession, tables_dir: str, model_id: str = "km-b", state_folder: str | None = None) -> DataFrame:
     centres = load_centres(read_table(spark, tables_dir, "saved_centres"), model_id)
     state = state_folder or JobOutputs(spark, "sensor-stream").folder
-    return scoring.assign_readings(spark, centres, tables_dir, state, _pattern("sensor_points"), files_per_batch=1)
+    folder, files = _source(spark, tables_dir, "sensor_points")
+    return scoring.assign_readings(spark, centres, folder, state, files, files_per_batch=FILES_PER_BATCH)

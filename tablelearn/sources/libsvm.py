@@ -24,7 +24,8 @@ _BODY = NUMBER_PATTERN.lstrip("^").rstrip("$")
 TOKEN_PATTERN = rf"^[+-]?[0-9]+:{_BODY}$"
 
 
-_LINE_PATTERN = rf"^{_BODY}( +[+-]?[0-9]+:{_BODY})*$"
+# Possessive, so that a line of any length needs no stack for going back.
+_LINE_PATTERN = rf"^{_BODY}(?: +[+-]?[0-9]+:{_BODY})*+$"
 
 
 def _entries(pairs: Column) -> Column:

@@ -22,9 +22,6 @@ SMS_SCHEMA = "msg_id bigint, sender string, sent_at timestamp, received_at times
 SMS_SCORES = "msg_id bigint, received_at timestamp, probability double, prediction double"
 SENSOR_SCHEMA = "point_id bigint, device_code string, read_at timestamp, received_at timestamp, line string"
 SENSOR_SCORES = "point_id bigint, device_code string, read_at timestamp, cluster int, distance double"
-# Copies of a reading land close together; deduplication state is kept
-# for this long in landing time.
-RESEND_WINDOW = "30 days"
 
 
 def score_messages(
@@ -65,18 +62,13 @@ def assign_readings(
 ) -> DataFrame:
     """Nearest centre for each arriving valid reading; re-sends once.
 
-    Re-sent copies are identical, landing time included, so they are
-    dropped by a streaming deduplication on ``point_id`` whose state is
-    bounded by a watermark on landing time.  Readings that land late
-    relative to when they were read are kept.
+    A reading can land, or be sent again, any time later.  So every batch is
+    scored without looking back, and copies, which are identical, are dropped
+    by ``point_id`` when the results are read.
     """
     state = StreamState(state_folder)
     schema = spark.createDataFrame([], SENSOR_SCHEMA).schema
-    stream = (
-        landing_stream(spark, source_folder, pattern, schema, files_per_batch)
-        .withWatermark("received_at", RESEND_WINDOW)
-        .dropDuplicatesWithinWatermark(["point_id"])
-    )
+    stream = landing_stream(spark, source_folder, pattern, schema, files_per_batch)
     width = len(centres[0])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -85,4 +77,4 @@ def assign_readings(
         write_batch(scored, state, "assignments", batch_id)
 
     run_until_caught_up(stream, state, handle)
-    return read_batches(spark, state, "assignments", SENSOR_SCORES).drop("batch")
+    return read_batches(spark, state, "assignments", SENSOR_SCORES).drop("batch").dropDuplicates(["point_id"])
