@@ -78,6 +78,8 @@ class Vocabulary:
 def _group_words(numbers: np.ndarray, frequent: int) -> np.ndarray:
     """Classes of frequent words by which common words they follow (k-means
     on the square roots of shares); the end has a class of its own."""
+    if frequent == 1:
+        return np.zeros(1, int)
     context = np.minimum(np.concatenate([[0], numbers[:-1]]), _CONTEXTS - 1)
     after = np.concatenate([numbers[1:], [0]])
     after = np.minimum(after, _CONTEXTS - 1)

@@ -40,6 +40,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 # Insults that count as terms even where no labelled row has them.
 _INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
+_UNSEEN = 4.0  # the weight of an insult that no labelled text has
+
 
 def _words(text: str) -> tuple[Counter, int]:
     words = _WORD.findall(text.lower())
@@ -150,7 +152,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col
     sizes = {row.label: row.n for row in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
-        return ToxicityModel(dict.fromkeys(_INSULTS, 4.0), (1.0, 1.0), -3.0)
+        return ToxicityModel(dict.fromkeys(_INSULTS, _UNSEEN), (1.0, 1.0), -3.0)
     counts = rows.mapInArrow(_count_terms, "term string, bad bigint, good bigint").groupBy("term")
     counts = materialize(counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
     distinct = counts.count()
@@ -173,7 +175,9 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col
         x[k, -2:] = _patterns(len(own), n)
     lexicons = [x[:, k : len(terms) : _LEXICONS].any(1) for k in range(min(_LEXICONS, len(terms)))]
     votes = np.column_stack([*lexicons, x[:, -2:], y]).astype(float)
-    weights = fit_linear(x, label_model(votes, y)).tolist()
+    weights = fit_linear(x, label_model(votes, y))
+    weights[: len(terms)][~x[:, : len(terms)].any(0)] = _UNSEEN
+    weights = weights.tolist()
     return ToxicityModel(dict(zip(terms, weights, strict=False)), (weights[-3], weights[-2]), weights[-1])
 
 
