@@ -29,9 +29,9 @@ def points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled.points(spark, tables_dir, TABLE, WIDTH, ["rating_id", "dealer_code"])
 
 
-def _tree(spark, tables_dir):
+def _tree(spark, tables_dir, impurity="entropy"):
     train, test = labelled.split(points(spark, tables_dir), "rating_id", TREE_SEED)
-    return fit_tree(train, seed=TREE_SEED, **TREE), test
+    return fit_tree(train, seed=TREE_SEED, **TREE | {"impurity": impurity}), test
 
 
 def _forest(spark, tables_dir, seed=FOREST_SEED):
@@ -52,6 +52,12 @@ def tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return node_table(model).select(*NODE_COLUMNS)
 
 
+def gini_tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same tree grown with Gini impurity, to compare the two criteria."""
+    model, _ = _tree(spark, tables_dir, "gini")
+    return node_table(model).select(*NODE_COLUMNS)
+
+
 def tree_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, test = _tree(spark, tables_dir)
     return predict_classes(model, test).select("rating_id", "label", "prediction", "probability")

@@ -8,12 +8,14 @@ seed 1, and logistic models are fitted on the training part.
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.split import split_name
+from tablelearn.functions.vectors import derived_products
 from tablelearn.operators.logistic import coefficient_rows, fit_logistic, score_logistic, with_threshold
 from tablelearn.operators.metrics import binary_accuracy, threshold_table
 from tablelearn.plans import labelled
@@ -185,6 +187,36 @@ def clinic_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def pair_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does the model gain from products of its features?  Mean log-loss and
+    held-out accuracy with the plain features, and with the product of every
+    two different ones added; both coefficient tables are written."""
+    out = JobOutputs(spark, "health-pair-products")
+    pairs = list(combinations(range(WIDTH), 2))
+    results = None
+    for name, own in (("plain", []), ("products", pairs)):
+        features = derived_products("features", own) if own else F.col("features")
+        train, test = (part.withColumn("features", features) for part in train_test(spark, tables_dir))
+        model = _plain_model(train)
+        names = NAMES + [f"{NAMES[i]}*{NAMES[j]}" for i, j in own]
+        out.write(labelled.coefficients_df(spark, coefficient_rows(model, names)), f"coefficients-{name}")
+        parts = train.withColumn("tests", F.lit(False)).union(test.withColumn("tests", F.lit(True)))
+        scored = score_logistic(model, parts)
+        # -ln of the probability given to the row's own label
+        loss = F.log1p(F.exp(F.when(F.col("label") == 1, -F.col("margin")).otherwise(F.col("margin"))))
+        right = (F.col("label") == F.col("prediction")).cast("double")
+        result = scored.agg(
+            F.lit(name).alias("feature_set"),
+            F.lit(WIDTH + len(own)).alias("width"),
+            F.avg(F.when(~F.col("tests"), loss)).alias("train_log_loss"),
+            F.avg(F.when(F.col("tests"), loss)).alias("test_log_loss"),
+            F.avg(F.when(F.col("tests"), right)).alias("accuracy"),
+            F.count_if("tests").alias("n"),
+        )
+        results = result if results is None else results.union(result)
+    return results
+
+
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the fitted model to a new folder, reload it in a new session,
     and score held-out records with the reloaded model."""
@@ -194,7 +226,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = out.path("model")
     model.write().save(path)
     fresh = spark.newSession()
-    reloaded = LogisticRegressionModel.load(path)
+    reloaded = LogisticRegressionModel.read().session(fresh).load(path)
     _, fresh_test = train_test(fresh, tables_dir)
     scored = score_logistic(reloaded, fresh_test)
     return scored.select("record_id", "probability", "prediction")

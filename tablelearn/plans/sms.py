@@ -17,8 +17,9 @@ from tablelearn.functions.text import non_empty_tokens, word_tokens
 from tablelearn.operators.bayes import NaiveBayesModel, fit_naive_bayes, score_naive_bayes
 from tablelearn.operators.features import binary_label
 from tablelearn.operators.metrics import confusion_counts, multiclass_accuracy
+from tablelearn.operators.ranking import rank_rows
 from tablelearn.operators.sketches import approx_distinct
-from tablelearn.operators.vocabulary import count_vectors, vocabulary
+from tablelearn.operators.vocabulary import count_vectors, term_counts, vocabulary
 from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.delimited import with_category_text
@@ -72,6 +73,16 @@ def report_vocabulary(spark: SparkSession, tables_dir: str, size: int = REPORT_V
     return vocabulary(messages(spark, tables_dir), size)
 
 
+def common_vocabulary(spark: SparkSession, tables_dir: str, min_df: int = 5) -> DataFrame:
+    """Every term in at least ``min_df`` messages, most frequent first:
+    ``(term_index, term, term_count, message_count)``."""
+    counts = term_counts(messages(spark, tables_dir), "tokens", "msg_id").filter(F.col("doc_count") >= min_df)
+    ranked = rank_rows(counts, [F.col("term_count").desc(), F.col("term").asc()], rank_col="term_index")
+    return ranked.select(
+        "term_index", "term", F.col("term_count").cast("bigint"), F.col("doc_count").cast("bigint").alias("message_count")
+    )
+
+
 def term_count_vectors(spark: SparkSession, tables_dir: str, size: int = REPORT_VOCABULARY) -> DataFrame:
     """``(msg_id, term_index, count)`` against the report vocabulary."""
     msgs = messages(spark, tables_dir)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
 from tablelearn.functions.text import word_tokens
 from tablelearn.operators.patterns import frequent_itemsets
-from tablelearn.plans import sensor, streams
+from tablelearn.plans import car, health, labelled, sensor, sms, streams
 from tablelearn.sources.libsvm import with_libsvm
 from tablelearn.sources.tables import read_table
 from tablelearn.streaming import scoring
@@ -47,3 +50,37 @@ def test_long_libsvm_line(spark):
     line = "1 " + " ".join(f"{k}:1" for k in range(1, 20_001))
     row = with_libsvm(spark.createDataFrame([(line,)], "line string")).select("reason", F.size("indices").alias("n")).first()
     assert (row.reason, row.n) == (None, 20_000)
+
+
+def test_vocabulary_of_common_terms(spark, small_tables):
+    rows = {r.term: r for r in sms.common_vocabulary(spark, small_tables, min_df=3).collect()}
+    messages: Counter = Counter()
+    terms: Counter = Counter()
+    for line in (r.line for r in read_table(spark, small_tables, "sms_inbox").filter("instr(line, ',') > 0").collect()):
+        own = [t.strip("".join(map(chr, range(33)))) for t in line.split(",", 1)[1].split(" ")]
+        terms.update(t for t in own if t)
+        messages.update({t for t in own if t})
+    order = sorted((t for t in terms if messages[t] >= 3), key=lambda t: (-terms[t], t.encode()))
+    assert [(r.term, r.term_count, r.message_count) for r in sorted(rows.values())] == [(t, terms[t], messages[t]) for t in order]
+
+
+def test_gini_tree_root_has_the_largest_gain(spark, small_tables):
+    train, _ = labelled.split(car.points(spark, small_tables), "rating_id", car.TREE_SEED)
+    rows = [(r.features, r.label) for r in train.select("features", "label").collect()]
+
+    def gini(own):
+        return 1 - sum((n / len(own)) ** 2 for n in Counter(label for _, label in own).values())
+
+    def gain(k, cut):
+        sides = [[r for r in rows if (r[0][k] <= cut) == left] for left in (True, False)]
+        return gini(rows) - sum(len(side) * gini(side) for side in sides) / len(rows)
+
+    gains = {(k, (a + b) / 2): gain(k, (a + b) / 2) for k in range(6) for a, b in pairwise(sorted({r[0][k] for r in rows}))}
+    root = car.gini_tree_nodes(spark, small_tables).filter("node_id = 0").first()
+    assert abs(root.gain - max(gains.values())) < 1e-9 and abs(gains[root.feature_index, root.threshold] - root.gain) < 1e-9
+
+
+def test_products_fit_no_worse(spark, small_tables):
+    plain, products = health.pair_products_job(spark, small_tables).orderBy("feature_set").collect()
+    assert (plain.width, products.width) == (6, 21) and plain.n == products.n > 0
+    assert products.train_log_loss <= plain.train_log_loss + 1e-6
