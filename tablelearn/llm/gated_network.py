@@ -35,9 +35,11 @@ def _step(w: dict, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ..
     return state + update * (fresh - state), update, reset, fresh
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x -= x.max(-1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(-1, keepdims=True)
+    return x
 
 
 def score(w: dict, words: np.ndarray, classes: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
@@ -49,11 +51,11 @@ def score(w: dict, words: np.ndarray, classes: np.ndarray, lengths: np.ndarray,
     drives = w["embed"] @ w["inward"] + w["inward_bias"]
     active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
     total, state = np.zeros(len(lengths)), np.zeros((len(lengths), HIDDEN), np.float32)
-    read = np.full(len(lengths), end)
+    read, rows, tiny = np.full(len(lengths), end), np.arange(len(lengths)), np.float32(1e-30)
     for step, n in enumerate(active.tolist()):
         state = _step(w, drives[read[:n]], state[:n])[0]
         at = starts[:n] + step
-        total[:n] += _log_softmax(state @ w["out"] + w["out_bias"])[np.arange(n), classes[at]]
+        total[:n] += np.log(_softmax(state @ w["out"] + w["out_bias"])[rows[:n], classes[at]] + tiny)
         read = words[at]
     found = np.empty(len(lengths))
     found[order] = total
@@ -90,7 +92,7 @@ class Trainer:
             state, *parts = _step(w, drives[:, t], old)
             kept.append((old, *parts))
             states[:, t] = state
-        wrong = np.exp(_log_softmax(states @ w["out"] + w["out_bias"]))
+        wrong = _softmax(states @ w["out"] + w["out_bias"])
         wrong[np.arange(streams)[:, None], np.arange(steps), classes] -= 1
         wrong /= streams * steps
         slope = {"out": states.reshape(-1, h).T @ wrong.reshape(-1, wrong.shape[-1]), "out_bias": wrong.sum((0, 1))}

@@ -22,6 +22,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm import gated_network as network
+from tablelearn.operators.vocabulary import count_cutoff
 from tablelearn.workspace import materialize
 
 FREQUENT = 16_000
@@ -64,8 +66,8 @@ class Vocabulary:
         not frequent, in order."""
         tokens = [_tokens(text) for text in texts]
         lengths = np.array([len(own) for own in tokens])
-        flat = [word for own in tokens for word in own]
-        numbers = np.fromiter((self.numbers.get(word, -1) for word in flat), np.int64, len(flat))
+        flat = [*chain.from_iterable(tokens)]
+        numbers = np.fromiter(map(self.numbers.get, flat, repeat(-1)), np.int64, len(flat))
         rare = [flat[k] for k in np.flatnonzero(numbers < 0).tolist()]
         numbers[numbers < 0] = [len(self.numbers) + _ending_class(word) - WORD_CLASSES for word in rare]
         return numbers, lengths, rare
@@ -147,7 +149,10 @@ def fit(docs: DataFrame, text_column: str = "text") -> LanguageModel:
     texts = docs.select(F.col(text_column).alias("text"))
     counts = _map(texts, _count_words, "word binary, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
     counts = materialize(counts)
-    common = counts.filter(F.length("word") > 0).orderBy(F.desc("count"), "word").limit(FREQUENT - 1).collect()
+    words = counts.filter(F.length("word") > 0)
+    # Only words that can be among them are sorted: else every task would send as many to the driver.
+    least, _ = count_cutoff(words.select(F.col("count").alias("term_count")), FREQUENT - 1)
+    common = words.filter(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(FREQUENT - 1).collect()
     ends = docs.count()
     words = [END, *(bytes(row.word) for row in common)]
     found = np.array([ends, *(row["count"] for row in common)], float)
