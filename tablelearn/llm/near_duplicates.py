@@ -16,6 +16,11 @@ So candidates grow with the documents and not with the pairs of a region.
 Sketches only choose what is compared.  Links are confirmed on the full sets:
 first each document's most promising candidate, then every candidate pair whose
 members are not yet in one group.
+
+Regions too large to compare all their pairs can hide links, as where many
+documents share a template.  Their members are therefore also joined exactly:
+two linked sets must share one of the rarest members of each, and every such
+pair from different groups is confirmed too.
 """
 
 from __future__ import annotations
@@ -38,6 +43,7 @@ NEIGHBOURS = 8
 #: similarity of 0.8 has a standard deviation of 0.043.
 PROMISING = 0.6
 PERCENT = 80
+_RARITIES = 1 << 20  # counters for the order of rarity, which decides the speed and not the result
 
 _ODD = np.random.default_rng(3).integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -118,8 +124,9 @@ def _estimate(a: str, b: str):
     return 1 - 2 * apart / HASHES
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """``(a, b, likely)`` with a < b: pairs worth comparing, once each."""
+def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(a, b, likely)`` with a < b: pairs worth comparing, once each; and the
+    ``id`` of every member of a region in which not all pairs were looked at."""
     trees = sets.select("id", F.posexplode("keys").alias("tree", "key"))
     trees = trees.withColumn("members", F.count("*").over(Window.partitionBy("tree", "key"))).filter("members > 1")
     rows = trees.join(sets.select("id", "orders", "bits"), "id")
@@ -147,7 +154,69 @@ def _candidates(sets: DataFrame) -> DataFrame:
     spokes = spokes.select("id", "other", _estimate("bits", "other_bits").alias("likely"))
     found = pairs.select("id", "other", "likely").union(spokes.filter((F.col("likely") >= PROMISING) & (F.col("id") != F.col("other"))))
     found = found.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), "likely")
-    return materialize(found.groupBy("a", "b").agg(F.max("likely").alias("likely")))
+    crowded = rows.filter(f"members > {NEIGHBOURS + 1}").select("id").distinct()
+    return materialize(found.groupBy("a", "b").agg(F.max("likely").alias("likely"))), materialize(crowded)
+
+
+def _sharing_rarest(members: DataFrame) -> DataFrame:
+    """``(a, b)`` with a < b: all pairs of ``(id, group, set)`` from different
+    groups that can be linked, as far as their rarest members tell.
+
+    Sets of m <= n members are linked if they share at least
+    ``PERCENT * (m + n) / (100 + PERCENT)``.  So the first member they share, by
+    any common order, leaves that many in both; it comes early in the smaller
+    set.  A template's members come late there, unless it makes up so much of
+    the sets that these are linked and mostly in one group already.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_RARITIES, np.int64)
+        for batch in batches:
+            for own in batch.column(0):
+                np.add.at(total, (np.frombuffer(own.as_py(), np.uint64) % np.uint64(_RARITIES)).astype(np.int64), 1)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+
+    counts = members.select("set").mapInArrow(count, "slot bigint, n bigint").groupBy(F.col("slot").cast("int").alias("slot"))
+    counts = counts.agg((2 * F.log2(F.sum("n"))).cast("tinyint").alias("steps")).toArrow()
+    common = np.zeros(_RARITIES, np.int8)
+    common[counts.column("slot").to_numpy()] = counts.column("steps").to_numpy()
+    shared = members.sparkSession.sparkContext.broadcast(common)  # of fixed size
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = shared.value
+        for batch in batches:
+            firsts, sizes = [], []
+            for packed in batch.column("set"):
+                own = np.frombuffer(packed.as_py(), np.uint64)
+                own = own[np.lexsort((own, common[(own % np.uint64(_RARITIES)).astype(np.int64)]))]
+                firsts.append(own[: len(own) + 1 + -PERCENT * len(own) // 100].view(np.int64))
+                sizes.append(len(own))
+            lengths = [len(first) for first in firsts]
+            owner = np.repeat(np.arange(len(firsts)), lengths)
+            size = np.repeat(np.array(sizes, np.int64), lengths)
+            left = size - np.concatenate([np.arange(n) for n in lengths] or [size])
+            own = batch.select(["id", "group"]).take(pa.array(owner))
+            shingles = pa.array(np.concatenate(firsts or [size]))
+            yield pa.RecordBatch.from_arrays([*own.columns, shingles, pa.array(size), pa.array(left)], names=["id", "group", "shingle", "size", "left"])
+
+    kind = members.schema["id"].dataType.simpleString()
+    rows = materialize(members.select("id", "group", "set").mapInArrow(rarest, f"id {kind}, group {kind}, shingle bigint, size bigint, left bigint"))
+    early = rows.filter(F.col("left") * (100 + PERCENT) >= 2 * PERCENT * F.col("size"))
+
+    # Groups meet before their members do, so that no pair within a group is ever made.
+    def by_group(rows: DataFrame, side: str) -> DataFrame:
+        found = rows.groupBy("shingle", F.col("group").alias(f"group_{side}"))
+        return found.agg(F.min("size").alias(f"size_{side}"), F.max("left").alias(f"left_{side}"))
+
+    def by_member(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "group", "size", "left")))
+
+    enough = F.least("left_a", "left_b") * (100 + PERCENT) >= PERCENT * (F.col("size_a") + F.col("size_b"))
+    meeting = by_group(early, "a").join(by_group(rows, "b"), "shingle").filter((F.col("group_a") != F.col("group_b")) & enough)
+    pairs = meeting.select("shingle", "group_a", "group_b").join(by_member(early, "a"), ["shingle", "group_a"])
+    pairs = pairs.join(by_member(rows, "b"), ["shingle", "group_b"]).filter((F.col("size_a") <= F.col("size_b")) & enough)
+    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -198,14 +267,14 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, id_column: st
     equal = sketches.filter("mark is not null").groupBy("mark", "n_shingles")
     equal = materialize(equal.agg(F.min_by(F.struct("id", "keys", "orders", "bits"), "id").alias("first")))
     sets = equal.select("first.*")
-    pairs = _candidates(sets)
+    pairs, crowded = _candidates(sets)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = [shingle_set(text.as_py() or "", shingle_words).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["id", "set"])
 
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowded).distinct()
     members = materialize(texts.join(compared, "id").select("id", "text").mapInArrow(pack, f"id {kind}, set binary"))
 
     best = pairs.select("b", F.struct("likely", "a").alias("x")).groupBy("b").agg(F.max("x").alias("x")).select("x.a", "b")
@@ -214,7 +283,12 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, id_column: st
     own = groups.select(F.col("id").alias("a"), F.col("group").alias("of_a"))
     apart = pairs.join(best, ["a", "b"], "left_anti").join(own, "a", "left").join(own.toDF("b", "of_b"), "b", "left")
     apart = apart.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-    groups = connected(links.union(_confirmed(apart, members)))
+    links = links.union(_confirmed(apart, members))
+    groups = connected(links)
+    hidden = members.join(crowded, "id").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    more = _confirmed(_sharing_rarest(hidden), members)
+    if not more.isEmpty():
+        groups = connected(links.union(more))
 
     equal = equal.select("mark", F.col("first.id").alias("first")).join(groups.toDF("first", "group"), "first", "left")
     equal = equal.select("mark", F.coalesce("group", "first").alias("group"))

@@ -81,6 +81,17 @@ def test_groups_equal_those_of_all_pairs(docs, none, texts):
     assert near_duplicates.group_near_duplicates(none).count() == 0
 
 
+def test_pairs_among_documents_of_one_template(spark):
+    """All documents are 0.74 alike; every fourth is 0.81 like the one before."""
+    template = [f"t{k}" for k in range(170)]
+    own = [[f"d{k}w{i}" for i in range(30)] for k in range(800)]
+    for k in range(3, 800, 4):
+        own[k][:9] = own[k - 1][:9]
+    rows = spark.createDataFrame([(k, " ".join(template + words)) for k, words in enumerate(own)], "doc_id int, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(rows, shingle_words=1).collect()}
+    assert found == {k: k - (k % 4 == 3) for k in range(800)}
+
+
 def test_token_files(spark, docs, none, texts, scratch):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
