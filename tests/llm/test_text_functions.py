@@ -43,6 +43,34 @@ def test_licences():
     assert licence_scan.recognise("") == licence_scan.recognise("permission slip") == []
 
 
+@pytest.mark.parametrize(
+    ("text", "licences"),
+    [
+        ("# SPDX-License-Identifier: Apache-2.0\nimport os", ["Apache-2.0"]),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2-or-later"]),
+        ("/* SPDX-License-Identifier: GPL-2.0+ */", ["GPL-2-or-later"]),
+        ("SPDX-License-Identifier: (MIT OR Apache-2.0)", ["MIT", "Apache-2.0"]),
+        ('# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.', ["Apache-2.0"]),
+        ("This project is licensed under the MIT License - see the LICENSE file for details", ["MIT"]),
+        (" * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.", ["GPL-2-or-later"]),
+        ("it under the terms of the GNU General Public License version 2 as\npublished by the Free Software Foundation.", ["GPL-2"]),
+        ("modify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
+        ("it under the terms of the GNU Affero General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.", ["AGPL-3-or-later"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed", ["MPL-2.0"]),
+        ("The contents of this file are subject to the Mozilla Public License Version\n1.1 (the \"License\"); you may not use this file", ["MPL-1.1"]),
+        ("are made available under the terms of the Eclipse Public License v1.0\nwhich accompanies this distribution", ["EPL-1.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n      \"License\" shall mean the terms and conditions for use, reproduction,\n      and distribution as defined by Sections 1 through 9 of this document.\n\n   Licensed under the Apache License, Version 2.0 (the \"License\");", ["Apache-2.0"]),
+        ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n  The GNU General Public License is a free, copyleft license for\nsoftware and other kinds of works.\n\n    it under the terms of the GNU General Public License as published by\n    the Free Software Foundation, either version 3 of the License, or\n    (at your option) any later version.", ["GPL-3"]),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 2.1, February 1999", ["LGPL-2.1"]),
+        ('1.4. "Covered Software"\n    means Source Code Form to which the initial Contributor has attached\n    the notice in Exhibit A, the Executable Form of such Source Code\n    Form, and Modifications of such Source Code Form, in each case', ["MPL-2.0"]),
+        ("The terms of sale are subject to change.", []),
+    ],
+)
+def test_licence_notices_as_they_are_written(text, licences):
+    assert [x["licence"] for x in licence_scan.recognise(text)] == licences
+
+
 def test_contained_items_in_long_texts():
     random.seed(2)
     words = [f"w{k}" for k in range(5000)]
