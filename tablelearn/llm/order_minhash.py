@@ -3,7 +3,9 @@
 Order MinHash looks at the text's k-mers, here pairs of neighbouring words,
 numbered by occurrence so that repeats count.  Each entry of a fingerprint
 takes the k-mers with the smallest hashes of its own share of them, puts these
-back into text order, and hashes the tuple.  Two texts agree in an entry only
+back into text order, and hashes the tuple.  In short texts many shares are too
+small; such entries choose by hashes of their own among the k-mers that all
+entries hold, so that each has an order to tell.  Two texts agree in an entry only
 if they share those k-mers in the same order, so moving passages about lowers
 the likeness just as replacing them does.
 
@@ -21,6 +23,38 @@ TUPLE = 2  # k-mers in an entry
 _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
+def _entry_value(entry: Column, in_order: Column) -> Column:
+    return F.shiftleft(entry, 24) + F.shiftrightunsigned(in_order, 40)
+
+
+def _filled(whole: str, held: str) -> Column:
+    """Values of the entries that are not in ``whole``: each keeps a k-mer of its
+    own and takes the others that are smallest under its own hash."""
+    entries = F.array(*(F.lit(k).cast("long") for k in range(ENTRIES)))
+    lacking = F.array_except(entries, F.transform(whole, lambda x: F.shiftright(x, 24)))
+    kmers = F.filter(F.flatten(held), lambda x: x.hash.isNotNull())
+    places = ENTRIES * TUPLE  # a power of two: the last bits of a code are the k-mer's index
+
+    def chosen(every: Column, entry: Column) -> Column:
+        def code(x: Column, k: Column) -> Column:
+            other = F.shiftrightunsigned(F.xxhash64(x.hash, entry), 1).bitwiseAND(F.lit(-places)) + k
+            return F.when(x.entry == entry, (k - places).cast("long")).otherwise(other)
+
+        least = F.slice(F.sort_array(F.transform(every, code)), 1, TUPLE)
+        return F.sort_array(F.transform(least, lambda c: _by_position(F.get(every, c.bitwiseAND(F.lit(places - 1)).cast("int")))))
+
+    def values(every: Column) -> Column:
+        tuples = F.transform(lacking, lambda entry: F.struct(entry.alias("entry"), chosen(every, entry).alias("kmers")))
+        return F.transform(tuples, lambda x: _entry_value(x.entry, F.xxhash64(*(F.get(x.kmers, F.lit(k)).hash for k in range(TUPLE)))))
+
+    # As a lambda's argument the k-mers are listed once and not again for every entry.
+    return F.when(F.size(whole) == ENTRIES, F.array().cast("array<bigint>")).otherwise(F.get(F.transform(F.array(kmers), values), F.lit(0)))
+
+
+def _by_position(kmer: Column) -> Column:
+    return F.struct(kmer.pos.alias("pos"), kmer.hash.alias("hash"))
+
+
 def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -> DataFrame:
     """``(*keys, signature)`` for every distinct ``keys``, which must identify
     a text.  A signature is a sorted array of numbers, entry and tuple hash.
@@ -43,8 +77,13 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -
         least[f"pos{place}"] = F.expr(f"min_by(pos, hash) FILTER (WHERE place = {place})")
     tuples = numbered.groupBy(*own, "entry").agg(*(c.alias(name) for name, c in least.items()))
     in_order = F.when(F.col("pos0") > F.col("pos1"), F.xxhash64("hash1", "hash0")).otherwise(F.xxhash64("hash0", "hash1"))
-    value = F.shiftleft("entry", 24) + F.shiftrightunsigned(in_order, 40)
-    found = tuples.groupBy(*own).agg(F.sort_array(F.collect_list(value)).alias("signature"))
+    value = F.when(F.col("hash0").isNotNull() & F.col("hash1").isNotNull(), _entry_value(F.col("entry"), in_order))
+    held = [F.struct("entry", F.col(f"hash{place}").alias("hash"), F.col(f"pos{place}").alias("pos")) for place in range(TUPLE)]
+    found = tuples.groupBy(*own).agg(
+        F.collect_list(value).alias("whole"),
+        F.collect_list(F.array(*held)).alias("held"),
+    )
+    found = found.withColumn("signature", F.sort_array(F.concat("whole", _filled("whole", "held"))))
     return found.select(*(F.col(name).alias(key) for key, name in zip(keys, own, strict=True)), "signature")
 
 

@@ -145,6 +145,20 @@ def test_fingerprints(docs, none, texts):
     assert order_minhash.fingerprints(none, ["doc_id"]).count() == 0
 
 
+@pytest.mark.parametrize("length", [50, 100])
+def test_fingerprints_of_short_texts_tell_their_order(spark, length):
+    rows = []
+    for k in range(40):
+        words = [f"d{k}w{i}" for i in range(length)]
+        half = length // 2
+        rows += [(k, 0, " ".join(words)), (k, 1, " ".join(words[half:] + words[:half])), (k, 2, " ".join([*words[:-1], "end"]))]
+    found = order_minhash.fingerprints(spark.createDataFrame(rows, "id int, kind int, text string"), ["id", "kind"])
+    signatures = found.groupBy("id").pivot("kind", [0, 1, 2]).agg(F.first("signature"))
+    turned, edited = signatures.agg(*(F.avg(order_minhash.likeness(F.col("0"), F.col(c))) for c in "12")).first()
+    # Half of the pairs of k-mers turn round; a new last word replaces two k-mers.
+    assert 0.3 < turned < 0.6 and edited > 0.75
+
+
 def test_toxicity_is_learned_from_labels(spark, none):
     random.seed(4)
     words = [a + b for a in ("ka", "lo", "mi", "ne") for b in ("ra", "ti", "vu", "wo", "xe")]
