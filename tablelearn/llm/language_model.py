@@ -7,8 +7,8 @@ classes by the words they follow; every other word's class is its last byte,
 so that no class depends on having seen the word.  Each class keeps one
 count's worth of room for unseen words.
 
-Counts cover all training documents.  Training starts on a small sample in the
-driver; then every task goes on from there with its own documents, all of
+Counts and classes cover all training documents.  Training starts on a small
+sample of different texts in the driver; then every task goes on from there with its own documents, all of
 them, and the weights are averaged by the words that each task read.
 
 Frequent words are counted and scored from a small table that every task has.
@@ -36,7 +36,7 @@ from tablelearn.workspace import materialize
 FREQUENT = 16_000
 WORD_CLASSES, ENDING_CLASSES = 48, 16
 CLASSES = WORD_CLASSES + ENDING_CLASSES
-SAMPLE_DOCUMENTS = 600  # for the classes and the first weights
+SAMPLE_DOCUMENTS = 600  # for the first weights
 END = b""  # closes every document; no word is empty
 _WORDS_AT_ONCE = 1_000_000
 _CONTEXTS = 96
@@ -77,18 +77,36 @@ class Vocabulary:
         return np.concatenate([self.classes, np.arange(WORD_CLASSES, CLASSES)])
 
 
-def _group_words(numbers: np.ndarray, frequent: int) -> np.ndarray:
-    """Classes of frequent words by which common words they follow (k-means
-    on the square roots of shares); the end has a class of its own."""
-    if frequent == 1:
+def _count_contexts(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """How often each frequent word stands after and before each of the most
+    common ones, in all texts: a table of fixed size."""
+    frequent = len(vocabulary.numbers)
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def count(batches) -> Iterator[tuple]:
+        cells = np.zeros(frequent * 2 * _CONTEXTS, np.int64)
+        for (column,) in batches:
+            for _, part in _portions(column):
+                numbers, _, _ = shared.value.read(part)
+                common = np.minimum(numbers, _CONTEXTS - 1)
+                known = numbers < frequent
+                row = numbers[known] * 2 * _CONTEXTS
+                np.add.at(cells, row + np.concatenate([[0], common[:-1]])[known], 1)
+                np.add.at(cells, row + _CONTEXTS + np.concatenate([common[1:], [0]])[known], 1)
+        used = np.flatnonzero(cells)
+        yield used, cells[used]
+
+    found = _map(texts, count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    table = np.zeros(frequent * 2 * _CONTEXTS, np.float32)
+    table[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    return table.reshape(frequent, 2 * _CONTEXTS)
+
+
+def _group_words(table: np.ndarray) -> np.ndarray:
+    """Classes of frequent words by which common words they follow and precede
+    (k-means on the square roots of shares); the end has a class of its own."""
+    if len(table) == 1:
         return np.zeros(1, int)
-    context = np.minimum(np.concatenate([[0], numbers[:-1]]), _CONTEXTS - 1)
-    after = np.concatenate([numbers[1:], [0]])
-    after = np.minimum(after, _CONTEXTS - 1)
-    table = np.zeros((frequent, 2 * _CONTEXTS), np.float32)
-    known = numbers < frequent
-    np.add.at(table, (numbers[known], context[known]), 1)
-    np.add.at(table, (numbers[known], _CONTEXTS + after[known]), 1)
     table = np.sqrt(table / np.maximum(table.sum(1, keepdims=True), 1))
     centres = table[1:WORD_CLASSES].copy()  # the most frequent words
     for _ in range(12):
@@ -101,6 +119,16 @@ def _group_words(numbers: np.ndarray, frequent: int) -> np.ndarray:
     return classes
 
 
+def _sample(texts: DataFrame) -> list[str | None]:
+    """Different texts, by the order of their hashes."""
+    hashed = texts.select(F.xxhash64("text").alias("hash"), "text")
+    least = [row.hash for row in hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_DOCUMENTS).collect()]
+    if not least:
+        return [None]
+    own = hashed.filter(F.col("hash") <= least[-1]).groupBy("hash").agg(F.min("text").alias("text"))
+    return [row.text for row in own.orderBy("hash").collect()]
+
+
 def _map(rows: DataFrame, function, schema: str) -> DataFrame:
     """``function`` of the columns of every batch, as rows of ``schema``."""
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -158,9 +186,8 @@ def fit(docs: DataFrame, text_column: str = "text") -> LanguageModel:
     found = np.array([ends, *(row["count"] for row in common)], float)
     vocabulary = Vocabulary(dict(zip(words, range(len(words)), strict=True)), found, np.zeros(len(words), int))
 
-    sample = [row.text for row in texts.orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).collect()]
-    numbers, _, _ = vocabulary.read(sample or [None])
-    vocabulary.classes = _group_words(numbers, len(words))
+    vocabulary.classes = _group_words(_count_contexts(texts, vocabulary))
+    numbers, _, _ = vocabulary.read(_sample(texts))
     trainer = network.Trainer(network.new_weights(len(words) + ENDING_CLASSES, CLASSES))
     trainer.read(numbers, vocabulary.class_of[numbers], 0)
     weights = _train_everywhere(texts, vocabulary, trainer.w)

@@ -187,6 +187,13 @@ def test_language_model(docs, none, texts):
     assert language_model.score_documents(docs, language_model.fit(none)).filter("n_known > 0").count() == 0
 
 
+def test_words_of_all_documents_get_classes_by_context(spark):
+    rows = [(f"the noun{k} of verb{k} to",) for k in range(1500)] + [("the same text",)] * 700
+    classes = language_model.fit(spark.createDataFrame(rows, "text string")).vocabulary
+    nouns, verbs = ({classes.classes[classes.numbers[f"{kind}{k}".encode()]] for k in range(1500)} for kind in ("noun", "verb"))
+    assert not nouns & verbs
+
+
 def test_pipeline(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     docs.select("doc_id", F.lit(0).alias("quality"), F.lit(0).alias("toxic")).write.parquet(f"{scratch}/labels.parquet")
