@@ -7,12 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm import curve_sharding, decontamination, language_model, licence_scan, secret_scan, source_mixing
+from tablelearn.llm import curve_sharding, decontamination, language_model, licence_scan, secret_scan, source_mixing, web_archives, whitening
 from tablelearn.llm import near_duplicates as near
 from tablelearn.llm import token_files as tokens
 from tablelearn.llm import toxicity as toxic
 from tablelearn.sources.tables import table_path
-from tablelearn.workspace import new_folder
+from tablelearn.workspace import materialize, new_folder
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -123,3 +123,26 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.fit(documents.filter(~held_out))
     scores = language_model.score_documents(documents, model)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all web pages to archives and read the captures back: ``(page_id,
+    payload_bytes, payload_digest, record_type, refers_to)``, where
+    ``refers_to`` is the page whose response holds the same payload."""
+    path = new_folder(spark, "web-archives")
+    web_archives.write_archives(_read(spark, folder, "pages"), path)
+    records = materialize(web_archives.read_records(spark, path, payloads=False))
+    captures = web_archives.assemble_captures(records).select(
+        "id", F.try_element_at("metadata.fields", F.lit("page_id")).cast("bigint").alias("page_id"), "response.*"
+    )
+    revisited = captures.filter("type = 'response'").select(F.col("id").alias("refers_to"), F.col("page_id").alias("first_page"))
+    return captures.join(revisited, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("first_page").alias("refers_to")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their four leading components, with variance 1 on each:
+    ``(vec_id, component, n, deviation, whitened, explained, identity_error)``."""
+    embeddings = _read(spark, folder, "embeddings")
+    return whitening.whiten(embeddings, whitening.fit(embeddings))
