@@ -135,9 +135,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     captures = web_archives.assemble_captures(records).select(
         "id", F.try_element_at("metadata.fields", F.lit("page_id")).cast("bigint").alias("page_id"), "response.*"
     )
-    revisited = captures.filter("type = 'response'").select(F.col("id").alias("refers_to"), F.col("page_id").alias("first_page"))
-    return captures.join(revisited, "refers_to", "left").select(
-        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("first_page").alias("refers_to")
+    # A response counts as referring to itself, so that every row has a key of its own.
+    captures = captures.withColumn("first", F.coalesce("refers_to", "id"))
+    firsts = captures.filter("type = 'response'").select(F.col("id").alias("first"), F.col("page_id").alias("first_page"))
+    return captures.join(firsts, "first", "left").select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        F.col("type").alias("record_type"),
+        F.when(F.col("type") == "revisit", F.col("first_page")).alias("refers_to"),
     )
 
 
