@@ -36,6 +36,11 @@ def is_train(key, seed: int, train_weight: float = 0.8) -> Column:
     return split_hash(key, seed) < F.lit(train_cut(train_weight))
 
 
+def fold_number(key, seed: int, folds: int) -> Column:
+    """Each row's fold for cross-validation, from 0, by the same hash."""
+    return (split_hash(key, seed) % folds).cast("int")
+
+
 def split_name(key, seed: int, train_weight: float = 0.8) -> Column:
     """``'train'`` or ``'test'`` for each row."""
     return F.when(is_train(key, seed, train_weight), "train").otherwise("test")

@@ -16,6 +16,7 @@ class-by-term matrix is gathered on the driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -149,3 +150,48 @@ def score_naive_bayes(
         (F.lit(1.0) / (F.lit(1.0) + F.exp(s0 - s1))).alias("probability"),
         F.when(s1 > s0, 1.0).otherwise(0.0).alias("prediction"),
     )
+
+
+def out_of_fold_scores(docs: DataFrame, id_col: str, fold_col: str, folds: int, keep: list[str], smoothing: float = 1.0) -> DataFrame:
+    """Score every document with a model fitted on all folds but its own:
+    ``(id, *keep, score_0, score_1)``.
+
+    ``docs`` has a 0.0/1.0 ``label``, ``tokens`` and a fold number.  Each term is
+    counted once per fold and class, and a model's counts are the totals minus
+    those of one fold; so all models together cost one pass and one shuffle.  The
+    vocabulary is every token of all documents.
+    """
+    cells = [(fold, c) for fold in range(folds) for c in CLASSES]
+    # A null term for each document counts the documents themselves.
+    rows = docs.select(fold_col, "label", F.explode(F.concat("tokens", F.array(F.lit(None).cast("string")))).alias("term"))
+    here = [F.count_if((F.col(fold_col) == fold) & (F.col("label") == c)) for fold, c in cells]
+    counts = materialize(rows.groupBy("term").agg(F.array(*here).alias("counts")))
+    sums = [F.sum(F.get("counts", F.lit(k))) for k in range(len(cells))]
+    by_kind = {r["is_doc"]: r for r in counts.groupBy(F.col("term").isNull().alias("is_doc")).agg(F.count("*").alias("terms"), F.array(*sums).alias("n")).collect()}
+    size = by_kind[False]["terms"] if False in by_kind else 0
+
+    def others(kind: bool, fold: int, c: float) -> int:
+        """Documents (or tokens) of class ``c`` outside ``fold``."""
+        found = by_kind[kind]["n"] if kind in by_kind else [0] * len(cells)
+        return sum(n for (f, of), n in zip(cells, found) if of == c and f != fold)
+
+    def log_likelihood(fold: int, c: float):
+        outside = sum((F.get("counts", F.lit(k)) for k, (f, of) in enumerate(cells) if of == c and f != fold), F.lit(0))
+        return F.log((outside + smoothing) / F.lit(max(others(False, fold, c) + size * smoothing, smoothing)))
+
+    likely = F.array(*(F.array(*(log_likelihood(fold, c) for c in CLASSES)) for fold in range(folds)))
+    terms = counts.filter("term is not null").select("term", likely.alias("likely"))
+    terms = F.broadcast(terms) if size * folds <= BROADCAST_TERMS else terms
+    tokens = docs.select(id_col, *keep, fold_col, F.explode_outer("tokens").alias("term")).join(terms, "term", "left")
+    own = F.get("likely", F.col(fold_col))
+    sums = tokens.groupBy(id_col, *keep, fold_col).agg(
+        *(F.sum(F.coalesce(F.get(own, F.lit(k)), F.lit(0.0))).alias(f"score_{k}") for k in range(len(CLASSES)))
+    )
+
+    def prior(fold: int, c: float) -> float:
+        n = sum(others(True, fold, of) for of in CLASSES)
+        return math.log((others(True, fold, c) + smoothing) / (n + len(CLASSES) * smoothing))
+
+    priors = F.array(*(F.array(*(F.lit(prior(fold, c)) for c in CLASSES)) for fold in range(folds)))
+    prior_of = F.get(priors, F.col(fold_col))
+    return sums.select(id_col, *keep, *((F.col(f"score_{k}") + F.get(prior_of, F.lit(k))).alias(f"score_{k}") for k in range(len(CLASSES))))

@@ -10,6 +10,8 @@ cluster number.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,3 +95,78 @@ def cluster_summary(points: DataFrame, centres: list[list[float]], features_col:
         .groupBy("cluster")
         .agg(F.count("*").alias("size"), F.sum("sq").alias("cost"))
     )
+
+
+def refine_centres(
+    points: DataFrame, centres: list[list[float]], max_iter: int = 20, tol: float = 1e-4, features_col: str = "features"
+) -> list[list[float]]:
+    """K-means continued from given centres, which keep their numbers.
+
+    Each round is one aggregate: every point goes to its nearest centre, and each
+    centre moves to the mean of its points, or stays if it has none.  The last
+    round is the first in which no centre moves more than ``tol``.
+    """
+    centres = [list(map(float, c)) for c in centres]
+    axes = range(len(centres[0]))
+    for _ in range(max_iter):
+        near = points.select(nearest(F.col(features_col), centres)["cluster"].alias("cluster"), F.col(features_col).alias("x"))
+        means = near.groupBy("cluster").agg(*(F.avg(F.get("x", F.lit(d))).alias(f"m{d}") for d in axes)).collect()
+        moved = [*centres]
+        for row in means:
+            moved[row["cluster"]] = [row[f"m{d}"] for d in axes]
+        farthest = max(math.dist(a, b) for a, b in zip(centres, moved))
+        centres = moved
+        if farthest <= tol:
+            break
+    return centres
+
+
+def silhouettes(points: DataFrame, models: dict[str, list[list[float]]], features_col: str = "features") -> DataFrame:
+    """``(model, k, n_points, silhouette)``: the mean silhouette of all points
+    under each model, with squared Euclidean distances.
+
+    The mean squared distance from a point to the members of a cluster is its
+    squared distance to their mean plus their own variance.  So two passes over
+    the points serve all models, and no two points are ever compared.  A point
+    alone in its cluster counts 0; the silhouette is null when all points share a
+    cluster, or there are none.
+    """
+    x, names = F.col(features_col), sorted(models)
+    axes = range(len(models[names[0]][0])) if names else range(0)
+    owners = F.array(*(F.struct(F.lit(i).alias("model"), nearest(x, models[name])["cluster"].alias("cluster")) for i, name in enumerate(names)))
+    spread = sum((F.var_pop(F.get("x", F.lit(d))) for d in axes), F.lit(0.0))
+    means = F.array(*(F.avg(F.get("x", F.lit(d))) for d in axes))
+    members = points.select(x.alias("x"), F.explode(owners).alias("own")).groupBy("own.model", "own.cluster")
+    found = members.agg(F.count("*").alias("n"), means.alias("mean"), spread.alias("spread")).collect()
+
+    def to_clusters(i: int, name: str) -> list[Column]:
+        """The place of the point's own cluster among those with members, and its
+        mean squared distance to the members of each."""
+        clusters = {r["cluster"]: r for r in found if r["model"] == i}
+        if len(clusters) < 2:
+            return [F.lit(None).cast("int").alias(f"own{i}"), F.lit(None).cast("array<double>").alias(f"apart{i}")]
+        place = F.array(*(F.lit(list(clusters).index(k) if k in clusters else None) for k in range(len(models[name]))))
+        apart = F.zip_with(
+            squared_distances(x, [r["mean"] for r in clusters.values()]),
+            F.array(*(F.lit(r["spread"]) for r in clusters.values())),
+            lambda a, b: a + b,
+        )
+        return [F.get(place, nearest(x, models[name])["cluster"]).alias(f"own{i}"), apart.alias(f"apart{i}")]
+
+    def mean_silhouette(i: int) -> Column:
+        own, apart = F.col(f"own{i}"), F.col(f"apart{i}")
+        # The point itself is one of the n members, at distance 0.
+        share = F.array(*(F.lit(r["n"] / max(r["n"] - 1, 1)) for r in found if r["model"] == i), F.lit(None).cast("double"))
+        alone = F.array(*(F.lit(r["n"] == 1) for r in found if r["model"] == i), F.lit(False))
+        a = F.get(apart, own) * F.get(share, own)
+        b = F.array_min(F.transform(apart, lambda d, k: F.when(k != own, d)))
+        value = F.when(F.get(alone, own) | (F.greatest(a, b) == 0), 0.0).otherwise((b - a) / F.greatest(a, b))
+        return F.avg(F.when(own.isNotNull(), value))
+
+    scored = points.select(*(c for i, name in enumerate(names) for c in to_clusters(i, name)))
+    scores = scored.agg(F.count("*").alias("n_points"), *(mean_silhouette(i).alias(f"s{i}") for i in range(len(names))))
+    rows = [
+        F.struct(F.lit(name).alias("model"), F.lit(len(models[name])).alias("k"), F.col("n_points"), F.col(f"s{i}").alias("silhouette"))
+        for i, name in enumerate(names)
+    ]
+    return scores.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

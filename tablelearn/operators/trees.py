@@ -20,17 +20,17 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.vectors import to_vector, vector_values
 from tablelearn.workspace import new_folder
 
 
-def _training_frame(train: DataFrame, features_col: str, label_col: str) -> DataFrame:
+def _training_frame(train: DataFrame, features_col: str, label_col: str, *more: str) -> DataFrame:
     dtype = train.schema[features_col].dataType.simpleString()
     feats = to_vector(F.col(features_col)) if dtype.startswith("array") else F.col(features_col)
-    return train.select(feats.alias("features"), F.col(label_col).cast("double").alias("label"))
+    return train.select(feats.alias("features"), F.col(label_col).cast("double").alias("label"), *more)
 
 
 def fit_tree(
@@ -41,9 +41,13 @@ def fit_tree(
     seed: int = 1,
     features_col: str = "features",
     label_col: str = "label",
+    weight_col: str | None = None,
 ) -> DecisionTreeClassificationModel:
+    """``weight_col`` says how many equal rows a row stands for."""
     est = DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, impurity=impurity, seed=seed)
-    return est.fit(_training_frame(train, features_col, label_col))
+    if weight_col:
+        est = est.setWeightCol(weight_col)
+    return est.fit(_training_frame(train, features_col, label_col, *([weight_col] if weight_col else [])))
 
 
 def fit_forest(
@@ -111,3 +115,43 @@ def predict_classes(model, df: DataFrame, features_col: str = "features") -> Dat
         .withColumn("prediction", F.col("_pred"))
         .drop("_vec", "_pred", "_prob", "_raw")
     )
+
+
+def class_at_depth(nodes: dict[int, Row], features: Column, depth: int, node_id: int = 0) -> Column:
+    """The class that a tree predicts when cut off at ``depth``.
+
+    A tree grown level by level has the same upper levels whatever its depth, so
+    one deep tree serves for all smaller depths.  ``nodes`` are the rows of its
+    node table by id.
+    """
+    node = nodes[node_id]
+    if depth == 0 or node["feature_index"] is None:
+        return F.lit(node["prediction"])
+    left = F.get(features, F.lit(node["feature_index"])) <= F.lit(node["threshold"])
+    below = [class_at_depth(nodes, features, depth - 1, node[side]) for side in ("left_id", "right_id")]
+    return F.when(left, below[0]).otherwise(below[1])
+
+
+def cross_validated_hits(
+    rows: DataFrame, folds: int, depths: list[int], impurities: list[str], max_bins: int, seed: int = 1
+) -> dict[tuple[int, str], tuple[int, int]]:
+    """``{(depth, impurity): (rows predicted right, rows)}``, each row predicted
+    by a tree grown on the other folds.
+
+    ``rows`` has ``fold``, ``label``, ``features`` and how many equal rows each
+    stands for, ``n``.
+    """
+    hits = []
+    for impurity in impurities:
+        trees = []
+        for fold in range(folds):
+            model = fit_tree(rows.filter(F.col("fold") != fold), max(depths), max_bins, impurity, seed, weight_col="n")
+            trees.append({node["node_id"]: node for node in node_table(model).collect()})
+        for depth in depths:
+            guess = F.lit(None).cast("double")
+            for fold, nodes in enumerate(trees):
+                guess = F.when(F.col("fold") == fold, class_at_depth(nodes, F.col("features"), depth)).otherwise(guess)
+            right = F.sum(F.when(guess == F.col("label"), F.col("n")).otherwise(0))
+            hits.append(((depth, impurity), right))
+    found = rows.agg(F.sum("n"), *(right for _, right in hits)).first()
+    return {setting: (int(right or 0), int(found[0] or 0)) for (setting, _), right in zip(hits, found[1:])}

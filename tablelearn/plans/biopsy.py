@@ -4,10 +4,12 @@ hash of ``sample_id`` with seed 1."""
 
 from __future__ import annotations
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.split import keyed_split
+from tablelearn.operators.regression import predict_linear
 from tablelearn.plans import linear
 from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
@@ -60,6 +62,25 @@ def test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linear.test_predictions(model, test, "sample_id")
 
 
+def saved_linear_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Estimate the marker of every readable sample, labelled or not, with a
+    saved model: ``(sample_id, label, prediction)``.
+
+    The model is fitted on labelled training rows, saved to a new folder (an
+    existing one is refused), loaded in a fresh session and applied as it is.
+    Lines that cannot be read are quarantined.
+    """
+    out = JobOutputs(spark, "biopsy-saved")
+    path = folder or out.path("model")
+    samples = with_labelled_dense(read_table(spark, tables_dir, TABLE), WIDTH, need_label=False)
+    out.write(rejected_rows(samples).select("sample_id", "reason", "line"), "quarantine")
+    readable = valid_rows(samples).select("sample_id", "label", "features")
+    train, _ = keyed_split(readable.filter("label is not null"), "sample_id", SEED)
+    linear.fit(train, False, TOL, MAX_ITER).write().save(path)
+    model = LinearRegressionModel.read().session(spark.newSession()).load(path)
+    return predict_linear(model, readable).select("sample_id", "label", "prediction")
+
+
 # Reference SQL (DuckDB).
 LINE_PARSE_SQL = f"""WITH parts AS (
     SELECT sample_id, string_split(trim(line), ',') AS p FROM {TABLE} WHERE line IS NOT NULL

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators.patterns import (
+    applying_rules,
     association_rules,
     frequent_itemsets,
     frequent_itemsets_by_group,
@@ -101,6 +102,23 @@ def store_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules_by_group(sets, "store_code", "n_g", STORE_CONFIDENCE)
 
 
+def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items to offer each loyalty customer: ``(customer_id, item, confidence)``.
+
+    The rules of a store suggest them from the customer's baskets there; items
+    that the customer has bought anywhere are left out.  Guests' baskets count for
+    the rules, which are written per store.
+    """
+    out = JobOutputs(spark, "cart-recommendations")
+    b = materialize(all_baskets(spark, tables_dir).select("store_code", "customer_id", "items"))
+    sets = materialize(frequent_itemsets_by_group(b.select("store_code", "items"), "store_code", STORE_SHARE, STORE_FLOOR))
+    rules = out.write(rules_by_group(sets, "store_code", "n_g", STORE_CONFIDENCE), "rules")
+    known = b.filter("customer_id is not null")
+    offers = applying_rules(known, rules, sets, "store_code").groupBy("customer_id", F.col("consequent").alias("item"))
+    bought = known.select("customer_id", F.explode("items").alias("item")).distinct()
+    return offers.agg(F.max("confidence").alias("confidence")).join(bought, ["customer_id", "item"], "left_anti")
+
+
 def store_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(store_code, item, baskets, support)``."""
     return item_support_by_group(store_baskets(spark, tables_dir), "store_code")

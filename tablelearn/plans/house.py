@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.split import keyed_split
+from tablelearn.functions.time import utc_quarter
 from tablelearn.functions.vectors import sparse_from_dense
+from tablelearn.operators.expanding import expanding_fits
 from tablelearn.plans import linear
 from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.delimited import with_positional_csv
 from tablelearn.sources.tables import read_table, rejected_rows, valid_rows
+from tablelearn.workspace import reused
 
 TABLE = "house_rows"
 FEATURES = list(range(13))
@@ -95,6 +98,36 @@ def region_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def price_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each quarter's listings are priced by a model fitted on earlier
+    ones only: ``(quarter_start, train_rows, n, mae, mse, bias)``.
+
+    The first quarter has no model and no row.  Errors are null where the earlier
+    listings do not determine the weights.  Every quarter's coefficients are
+    written as ``(quarter_start, term, weight)``.
+    """
+    out = JobOutputs(spark, "house-backtest")
+    width = len(FEATURES)
+    listed = valid_rows(parsed(spark, tables_dir)).select(utc_quarter("listed_at").alias("quarter_start"), "label", "features")
+    with reused(listed.filter("quarter_start is not null")) as priced:
+        fits = expanding_fits(priced, "quarter_start", width)
+        names = ["intercept", *(f"f{j}" for j in range(width))]
+        terms = [(f.period, name, w) for f in fits if f.weights for name, w in zip(names, [f.intercept, *f.weights])]
+        out.write(spark.createDataFrame(terms, "quarter_start date, term string, weight double"), "coefficients")
+        models = spark.createDataFrame(
+            [(f.period, f.train_rows, f.intercept, f.weights) for f in fits],
+            "quarter_start date, train_rows bigint, intercept double, weights array<double>",
+        )
+        # One row per quarter, so the models can go to every task.
+        scored = priced.join(F.broadcast(models), "quarter_start")
+        estimate = sum((F.get("features", F.lit(j)) * F.get("weights", F.lit(j)) for j in range(width)), F.col("intercept"))
+        error = estimate - F.col("label")
+        by_quarter = scored.groupBy("quarter_start", "train_rows").agg(
+            F.count("*").alias("n"), F.avg(F.abs(error)).alias("mae"), F.avg(error * error).alias("mse"), F.avg(error).alias("bias")
+        )
+        return out.write(by_quarter, "quarters")
+
+
 # Reference SQL (DuckDB).
 _FIELD = sql_parts.trimmed_piece("f[i]")
 _ROWS = f"""rows AS (

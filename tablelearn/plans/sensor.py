@@ -8,17 +8,27 @@ settings: Euclidean distance, at most 20 iterations, seed 1, tolerance
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators.clustering import assign, centres_of, cluster_summary, fit_kmeans, squared_distances
+from tablelearn.operators.clustering import (
+    assign,
+    centres_of,
+    cluster_summary,
+    fit_kmeans,
+    refine_centres,
+    silhouettes,
+    squared_distances,
+)
 from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
-from tablelearn.sources.centres import describe_models, load_all, load_centres
+from tablelearn.sources.centres import centre_rows, describe_models, load_all, load_centres
 from tablelearn.sources.delimited import with_dense
 from tablelearn.sources.tables import read_table, rejected_rows, valid_rows
-from tablelearn.workspace import materialize
+from tablelearn.workspace import materialize, reused
 
 TABLE = "sensor_points"
 CENTRES = "saved_centres"
@@ -129,6 +139,33 @@ def saved_model_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def model_silhouettes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each saved model separates the readings: ``(model_id, k,
+    n_points, silhouette)``.  Unlike the cost, it can be compared between models
+    with different numbers of clusters."""
+    models = load_all(read_table(spark, tables_dir, CENTRES))
+    pts = materialize(points(spark, tables_dir).select("features"))
+    return silhouettes(pts, models).withColumnRenamed("model", "model_id")
+
+
+def refreshed_model(spark: SparkSession, tables_dir: str, model_id: str = SCORING_MODEL, new_id: str | None = None) -> DataFrame:
+    """Bring a saved model up to date with all readings: ``(cluster, x, y, z,
+    size, shift)``, where ``shift`` is how far the centre moved.
+
+    Cluster numbers keep their meaning, as the fit starts from the saved centres.
+    The new centres are saved under a new name in a new table; the old model stays
+    as it is.
+    """
+    out = JobOutputs(spark, "sensor-refresh")
+    before = load_centres(read_table(spark, tables_dir, CENTRES), model_id)
+    with reused(points(spark, tables_dir).select("features")) as pts:
+        after = refine_centres(pts, before, MAX_ITER)
+        sizes = {r["cluster"]: r["size"] for r in cluster_summary(pts, after).collect()}
+    out.write(centre_rows(spark, new_id or f"{model_id}-refreshed", after), "centres")
+    rows = [(k, *new, sizes.get(k, 0), math.dist(old, new)) for k, (old, new) in enumerate(zip(before, after))]
+    return spark.createDataFrame(rows, "cluster int, x double, y double, z double, size bigint, shift double")
+
+
 def k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost and smallest cluster for k = 2..6, to choose k."""
     pts = materialize(points(spark, tables_dir).select("features"))

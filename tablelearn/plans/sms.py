@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.split import keyed_split
+from tablelearn.functions.split import fold_number, keyed_split
 from tablelearn.functions.text import non_empty_tokens, word_tokens
-from tablelearn.operators.bayes import NaiveBayesModel, fit_naive_bayes, score_naive_bayes
+from tablelearn.operators.bayes import NaiveBayesModel, fit_naive_bayes, out_of_fold_scores, score_naive_bayes
 from tablelearn.operators.features import binary_label
 from tablelearn.operators.metrics import confusion_counts, multiclass_accuracy
 from tablelearn.operators.ranking import rank_rows
@@ -127,6 +127,20 @@ def confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return confusion_counts(score_naive_bayes(test, model, "msg_id", keep=["label"]))
 
 
+AUDIT_FOLDS = 5
+
+
+def label_audit_job(spark: SparkSession, tables_dir: str, folds: int = AUDIT_FOLDS) -> DataFrame:
+    """Messages whose label is probably wrong: ``(msg_id, category, label,
+    margin)`` where a model that never saw the message disagrees with it.
+    The further the margin from zero, the surer the model."""
+    msgs = messages(spark, tables_dir).select("msg_id", "category", "label", "tokens", fold_number("msg_id", SEED, folds).alias("fold"))
+    scored = out_of_fold_scores(msgs, "msg_id", "fold", folds, keep=["category", "label"])
+    margin = F.col("score_1") - F.col("score_0")
+    prediction = F.when(margin > 0, 1.0).otherwise(0.0)
+    return scored.filter(prediction != F.col("label")).select("msg_id", "category", "label", margin.alias("margin"))
+
+
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct non-empty tokens, and the exact message count."""
     msgs = messages(spark, tables_dir).select(non_empty_tokens(F.col("message")).alias("t"))

@@ -51,6 +51,7 @@ def baskets(carts: DataFrame, line_col: str = "line") -> DataFrame:
         latest.select(
             "cart_id",
             "store_code",
+            "customer_id",
             "checkout_ts",
             distinct_items(F.col(line_col)).alias("items"),
         )

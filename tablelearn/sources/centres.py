@@ -8,7 +8,7 @@ pair occurs once; only complete models may score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -68,3 +68,10 @@ def load_all(centres: DataFrame) -> dict[str, list[list[float]]]:
     """Every complete model's centres, keyed by model id."""
     rows = describe_models(centres).filter("complete").collect()
     return {r["model_id"]: [list(map(float, c)) for c in r["centres"]] for r in rows}
+
+
+def centre_rows(spark: SparkSession, model_id: str, centres: list[list[float]]) -> DataFrame:
+    """Centres as rows of a centre table, saved now."""
+    cells = [(model_id, k, d, float(v)) for k, centre in enumerate(centres) for d, v in enumerate(centre)]
+    table = spark.createDataFrame(cells, "model_id string, cluster int, feature_index int, value double")
+    return table.withColumn("saved_at", F.current_timestamp())

@@ -72,26 +72,31 @@ def with_positional_csv(
     ))
 
 
-def with_labelled_dense(df: DataFrame, width: int, line_col: str = "line", sep: str = ",") -> DataFrame:
+def with_labelled_dense(
+    df: DataFrame, width: int, line_col: str = "line", sep: str = ",", need_label: bool = True
+) -> DataFrame:
     """``label<sep>x1 x2 ...``: exactly one separator, then ``width``
     numbers split on runs of spaces.  Adds ``reason``, ``label``,
-    ``features``."""
+    ``features``.  Unless ``need_label``, a label that is no finite number is
+    null and does not reject the line, and only the last separator counts."""
     line = F.col(line_col)
     stage = df.withColumn("_t", F.trim(line))
     trimmed = F.col("_t")
     stage = stage.withColumn("_p", F.split(trimmed, sep))
     parts = F.col("_p")
-    stage = stage.withColumn("_v", F.split(F.trim(F.get(parts, 1)), " +"))
+    after = F.get(parts, 1) if need_label else F.get(parts, F.size(parts) - 1)
+    stage = stage.withColumn("_v", F.split(F.trim(after), " +"))
     values = F.col("_v")
     label_text = F.trim(F.get(parts, 0))
-    count_ok = (F.size(parts) == 2) & (F.size(values) == width)
-    numbers_ok = is_number(label_text) & _all([is_number(F.get(values, i)) for i in range(width)])
+    count_ok = ((F.size(parts) == 2) if need_label else (F.size(parts) >= 2)) & (F.size(values) == width)
+    has_label = is_number(label_text)
+    numbers_ok = (has_label if need_label else F.lit(True)) & _all([is_number(F.get(values, i)) for i in range(width)])
     stage = stage.withColumn("reason", _reason(line, trimmed == "", count_ok, numbers_ok))
     ok = F.col("reason").isNull()
     return parse_once(stage.select(
         *df.columns,
         "reason",
-        F.when(ok, label_text.try_cast("double")).alias("label"),
+        F.when(ok & has_label, label_text.try_cast("double")).alias("label"),
         F.when(ok, F.array(*[F.get(values, i).try_cast("double") for i in range(width)])).alias("features"),
     ))
 
