@@ -49,8 +49,8 @@ def split_name(key, seed: int, train_weight: float = 0.8) -> Column:
 def keyed_split(df: DataFrame, key: str, seed: int, train_weight: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into disjoint (train, test) parts by hashing ``key``.
 
-    Both parts are plain filters over the same plan, so no shuffle happens
-    and the filter is evaluated next to the scan.
+    Both parts are plain filters over the same plan, so no shuffle happens.
+    Split raw rows rather than parsed ones: filters stay above a parse.
     """
     flag = is_train(key, seed, train_weight)
     return df.filter(flag), df.filter(~flag)

@@ -6,7 +6,7 @@ altitude, traffic count, green share, rain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators.features import replace_features, scaler_stats, standardize
@@ -26,8 +26,8 @@ SEED = 1
 QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 
-def points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labelled.points(spark, tables_dir, TABLE, WIDTH, ["sample_id", "station_code"])
+def points(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    return labelled.points(spark, tables_dir, TABLE, WIDTH, ["sample_id", "station_code"], where)
 
 
 def libsvm_parse(spark: SparkSession, tables_dir: str, width: int | None = None) -> DataFrame:
@@ -56,11 +56,13 @@ def scaled_logistic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scale with statistics of all valid rows, fit on the training part,
     report held-out accuracy; the scaler statistics are written out."""
     out = JobOutputs(spark, "air-scaled-logistic")
-    df = points(spark, tables_dir)
-    stats = scaler_stats(df, WIDTH)
+    stats = scaler_stats(points(spark, tables_dir), WIDTH)
     out.write(stats.table(spark), "scaler")
-    scaled = df.withColumn("features", standardize(F.col("features"), stats))
-    train, test = labelled.split(scaled, "sample_id", SEED)
+
+    def scaled(part: Column) -> DataFrame:
+        return points(spark, tables_dir, part).withColumn("features", standardize(F.col("features"), stats))
+
+    train, test = labelled.train_and_test("sample_id", SEED, scaled)
     model = fit_logistic(train, max_iter=100)
     out.write(labelled.coefficients_df(spark, coefficient_rows(model, labelled.feature_names(WIDTH))), "coefficients")
     return binary_accuracy(score_logistic(model, test))

@@ -5,12 +5,12 @@ hash of ``sample_id`` with seed 1."""
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.split import keyed_split
 from tablelearn.operators.regression import predict_linear
-from tablelearn.plans import linear
+from tablelearn.plans import labelled, linear
 from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.delimited import with_labelled_dense
@@ -23,12 +23,12 @@ SEED = 1
 TOL, MAX_ITER = 0.1, 100
 
 
-def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_labelled_dense(read_table(spark, tables_dir, TABLE), WIDTH)
+def parsed(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    return with_labelled_dense(read_table(spark, tables_dir, TABLE, where=where), WIDTH)
 
 
-def rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_rows(parsed(spark, tables_dir)).select("sample_id", "lab_code", "label", "features")
+def rows(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    return valid_rows(parsed(spark, tables_dir, where)).select("sample_id", "lab_code", "label", "features")
 
 
 def line_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def line_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model(spark, tables_dir):
-    train, test = keyed_split(rows(spark, tables_dir), "sample_id", SEED)
+    train, test = labelled.train_and_test("sample_id", SEED, lambda part: rows(spark, tables_dir, part))
     return linear.fit(train, False, TOL, MAX_ITER), test
 
 

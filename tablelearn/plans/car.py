@@ -7,7 +7,7 @@ A single entropy tree (depth 3, 6 bins) is split with seed 33 on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.split import fold_number, is_train
@@ -28,17 +28,21 @@ FOREST = {"num_trees": 3, "max_depth": 3, "max_bins": 16, "impurity": "entropy"}
 NODE_COLUMNS = ["node_id", "feature_index", "threshold", "left_id", "right_id", "prediction", "impurity", "gain", "count"]
 
 
-def points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labelled.points(spark, tables_dir, TABLE, WIDTH, ["rating_id", "dealer_code"])
+def points(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    return labelled.points(spark, tables_dir, TABLE, WIDTH, ["rating_id", "dealer_code"], where)
+
+
+def train_test(spark: SparkSession, tables_dir: str, seed: int) -> tuple[DataFrame, DataFrame]:
+    return labelled.train_and_test("rating_id", seed, lambda part: points(spark, tables_dir, part))
 
 
 def _tree(spark, tables_dir, impurity="entropy"):
-    train, test = labelled.split(points(spark, tables_dir), "rating_id", TREE_SEED)
+    train, test = train_test(spark, tables_dir, TREE_SEED)
     return fit_tree(train, seed=TREE_SEED, **TREE | {"impurity": impurity}), test
 
 
 def _forest(spark, tables_dir, seed=FOREST_SEED):
-    train, test = labelled.split(points(spark, tables_dir), "rating_id", FOREST_SEED)
+    train, test = train_test(spark, tables_dir, FOREST_SEED)
     return fit_forest(train, seed=seed, **FOREST), test
 
 

@@ -11,7 +11,7 @@ import math
 from itertools import combinations
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.split import split_name
@@ -33,12 +33,12 @@ NAMES = labelled.feature_names(WIDTH)
 PENALTIES = [(0.1, 0.0), (0.4, 0.0), (0.1, 1.0)]
 
 
-def points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labelled.points(spark, tables_dir, TABLE, WIDTH, KEEP)
+def points(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    return labelled.points(spark, tables_dir, TABLE, WIDTH, KEEP, where)
 
 
 def train_test(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return labelled.split(points(spark, tables_dir), "record_id", SEED)
+    return labelled.train_and_test("record_id", SEED, lambda part: points(spark, tables_dir, part))
 
 
 def dense_features(spark: SparkSession, tables_dir: str) -> DataFrame:

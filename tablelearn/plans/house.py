@@ -8,14 +8,13 @@ with an intercept, split by a hash of ``row_id`` with seed 2.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.split import keyed_split
 from tablelearn.functions.time import utc_quarter
 from tablelearn.functions.vectors import sparse_from_dense
 from tablelearn.operators.expanding import expanding_fits
-from tablelearn.plans import linear
+from tablelearn.plans import labelled, linear
 from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.delimited import with_positional_csv
@@ -30,12 +29,12 @@ SEED = 2
 TOL, MAX_ITER = 1e-6, 10
 
 
-def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_positional_csv(read_table(spark, tables_dir, TABLE), FEATURES, LABEL)
+def parsed(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    return with_positional_csv(read_table(spark, tables_dir, TABLE, where=where), FEATURES, LABEL)
 
 
-def rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_rows(parsed(spark, tables_dir)).select("row_id", "region_code", "label", "features")
+def rows(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    return valid_rows(parsed(spark, tables_dir, where)).select("row_id", "region_code", "label", "features")
 
 
 def csv_parse(spark: SparkSession, tables_dir: str, fail_on_error: bool = False) -> DataFrame:
@@ -60,7 +59,7 @@ def sparse_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model(spark, tables_dir):
-    train, test = keyed_split(rows(spark, tables_dir), "row_id", SEED)
+    train, test = labelled.train_and_test("row_id", SEED, lambda part: rows(spark, tables_dir, part))
     return linear.fit(train, True, TOL, MAX_ITER), test
 
 
@@ -88,7 +87,7 @@ def region_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     One aggregate with partial sums, so a region holding a large share of
     listings costs no more than any other."""
     model, test = _model(spark, tables_dir)
-    scored = linear.test_predictions(model, test, "row_id").join(test.select("row_id", "region_code"), "row_id")
+    scored = linear.test_predictions(model, test, "region_code")
     err = F.col("error")
     return scored.groupBy("region_code").agg(
         F.count("*").alias("n"),

@@ -2,45 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
-from tablelearn.functions.split import keyed_split, split_name
-from tablelearn.operators.logistic import fit_logistic, score_logistic
-from tablelearn.operators.metrics import binary_accuracy
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tablelearn.functions.split import is_train
 from tablelearn.sources.libsvm import labelled_points
 from tablelearn.sources.tables import read_table
 
 
-def points(spark: SparkSession, tables_dir: str, table: str, width: int, keep: list[str]) -> DataFrame:
-    """Valid rows of a LIBSVM landing table with a dense ``features``."""
-    valid, _, _ = labelled_points(read_table(spark, tables_dir, table), width=width, keep=keep)
+def points(
+    spark: SparkSession, tables_dir: str, table: str, width: int, keep: list[str], where: Column | None = None
+) -> DataFrame:
+    """Valid rows of a LIBSVM landing table with a dense ``features``; only rows
+    that meet ``where`` are parsed."""
+    valid, _, _ = labelled_points(read_table(spark, tables_dir, table, where=where), width=width, keep=keep)
     return valid
 
 
-def split(df: DataFrame, key: str, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The 80/20 train/test split, by hash of ``key``."""
-    return keyed_split(df, key, seed, 0.8)
+def train_and_test(key: str, seed: int, read: Callable[[Column], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The 80/20 split by hash of ``key``, made before anything is parsed:
+    ``read`` gives the rows that meet a condition."""
+    train = is_train(key, seed)
+    return read(train), read(~train)
 
 
 def feature_names(width: int) -> list[str]:
     return [f"f{j}" for j in range(width)]
 
 
-def logistic_accuracy(train: DataFrame, test: DataFrame, fit_intercept: bool = True, **fit) -> tuple[DataFrame, object]:
-    """Fit on ``train``, predict ``test`` at 0.5, return ``(accuracy, n)``."""
-    model = fit_logistic(train, fit_intercept=fit_intercept, **fit)
-    scored = score_logistic(model, test)
-    return binary_accuracy(scored), model
-
-
 def nonzero(weights, tolerance: float) -> int:
     return int(sum(1 for w in weights if abs(w) > tolerance))
 
 
 def coefficients_df(spark: SparkSession, rows: list[tuple[str, float]]) -> DataFrame:
     return spark.createDataFrame(rows, "term string, weight double")
-
-
-def with_split_name(df: DataFrame, key: str, seed: int) -> DataFrame:
-    return df.withColumn("split", split_name(F.col(key), seed))

@@ -7,7 +7,7 @@ lets a linear model separate them.  Splits hash ``sample_id`` with seed 1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.vectors import derived_difference, derived_products
@@ -20,9 +20,18 @@ WIDTH = 2
 SEED = 1
 
 
-def points(spark: SparkSession, tables_dir: str, set_name: str | None = None) -> DataFrame:
-    valid = labelled.points(spark, tables_dir, TABLE, WIDTH, ["sample_id", "set_name"])
-    return valid if set_name is None else valid.filter(F.col("set_name") == set_name)
+def points(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    return labelled.points(spark, tables_dir, TABLE, WIDTH, ["sample_id", "set_name"], where)
+
+
+def train_test(spark: SparkSession, tables_dir: str, set_name: str, features: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Training and test samples of one set, with ``features`` if given."""
+
+    def read(part: Column) -> DataFrame:
+        found = points(spark, tables_dir, (F.col("set_name") == set_name) & part)
+        return found if features is None else found.withColumn("features", features)
+
+    return labelled.train_and_test("sample_id", SEED, read)
 
 
 def difference_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,33 +46,31 @@ def product_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("sample_id", "set_name", "label", derived_products(F.col("features")).alias("features"))
 
 
-def _accuracy(df: DataFrame, fit_intercept: bool) -> DataFrame:
-    train, test = labelled.split(df, "sample_id", SEED)
+def _accuracy(parts: tuple[DataFrame, DataFrame], fit_intercept: bool) -> DataFrame:
+    train, test = parts
     model = fit_logistic(train, fit_intercept=fit_intercept, max_iter=100)
     return binary_accuracy(score_logistic(model, test))
 
 
 def origin_logistic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset set, no intercept: the boundary passes through the origin."""
-    return _accuracy(points(spark, tables_dir, "offset"), fit_intercept=False)
+    return _accuracy(train_test(spark, tables_dir, "offset"), fit_intercept=False)
 
 
 def origin_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train, _ = labelled.split(points(spark, tables_dir, "offset"), "sample_id", SEED)
+    train, _ = train_test(spark, tables_dir, "offset")
     model = fit_logistic(train, fit_intercept=False, max_iter=100)
     return labelled.coefficients_df(spark, coefficient_rows(model, labelled.feature_names(WIDTH), with_intercept=False))
 
 
 def difference_logistic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """XOR set with features (x0, x1, x0 - x1): still linear, so no better."""
-    df = points(spark, tables_dir, "xor").withColumn("features", derived_difference(F.col("features")))
-    return _accuracy(df, fit_intercept=True)
+    return _accuracy(train_test(spark, tables_dir, "xor", derived_difference("features")), fit_intercept=True)
 
 
 def product_logistic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """XOR set with features (x0, x1, x0 * x1): the product separates it."""
-    df = points(spark, tables_dir, "xor").withColumn("features", derived_products(F.col("features")))
-    return _accuracy(df, fit_intercept=True)
+    return _accuracy(train_test(spark, tables_dir, "xor", derived_products("features")), fit_intercept=True)
 
 
 # Reference SQL (DuckDB) for the derived-feature queries.

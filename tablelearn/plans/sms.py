@@ -9,10 +9,10 @@ Bayes is split by a hash of ``msg_id`` with seed 1234.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.split import fold_number, keyed_split
+from tablelearn.functions.split import fold_number
 from tablelearn.functions.text import non_empty_tokens, word_tokens
 from tablelearn.operators.bayes import NaiveBayesModel, fit_naive_bayes, out_of_fold_scores, score_naive_bayes
 from tablelearn.operators.features import binary_label
@@ -20,7 +20,7 @@ from tablelearn.operators.metrics import confusion_counts, multiclass_accuracy
 from tablelearn.operators.ranking import rank_rows
 from tablelearn.operators.sketches import approx_distinct
 from tablelearn.operators.vocabulary import count_vectors, term_counts, vocabulary
-from tablelearn.plans import sql_parts
+from tablelearn.plans import labelled, sql_parts
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.delimited import with_category_text
 from tablelearn.sources.tables import read_table, rejected_rows, valid_rows
@@ -35,10 +35,10 @@ REPORT_VOCABULARY = 2000
 MODEL_VOCABULARY = 1 << 18
 
 
-def messages(spark: SparkSession, tables_dir: str, positive: str = POSITIVE) -> DataFrame:
+def messages(spark: SparkSession, tables_dir: str, positive: str = POSITIVE, where: Column | None = None) -> DataFrame:
     """``msg_id, sender, sent_at, received_at, category, message, label,
     tokens`` for every line with a comma."""
-    parsed = with_category_text(read_table(spark, tables_dir, TABLE))
+    parsed = with_category_text(read_table(spark, tables_dir, TABLE, where=where))
     return valid_rows(parsed).select(
         "msg_id",
         "sender",
@@ -97,7 +97,7 @@ def fitted_model(spark: SparkSession, tables_dir: str, out: JobOutputs | None =
     msgs = messages(spark, tables_dir)
     vocab = vocabulary(msgs, MODEL_VOCABULARY, drop_empty=False)
     vocab = out.write(vocab, "vocabulary") if out else materialize(vocab)
-    train, test = keyed_split(msgs, "msg_id", SEED)
+    train, test = labelled.train_and_test("msg_id", SEED, lambda part: messages(spark, tables_dir, where=part))
     model = fit_naive_bayes(train, vocab)
     params = out.write(model.params, "parameters") if out else materialize(model.params)
     return NaiveBayesModel(params, model.vocab_size), msgs, test

@@ -9,7 +9,8 @@ two spellings give the same row.
 
 Rejected lines get the first reason that applies: ``null``, ``empty``,
 ``comment`` (starts with ``#``), ``bad_label``, ``bad_token``,
-``index_range``, ``not_ascending``.
+``index_range`` (also for indices past 2**31 - 1, which a vector cannot have),
+``not_ascending``.
 """
 
 from __future__ import annotations
@@ -18,14 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.numbers import NUMBER_PATTERN, is_finite, is_number
+from tablelearn.functions.vectors import UNROLL_WIDTH
 from tablelearn.sources.tables import parse_once, rejected_rows, valid_rows
 
+LARGEST_INDEX = 2**31 - 1
 _BODY = NUMBER_PATTERN.lstrip("^").rstrip("$")
 TOKEN_PATTERN = rf"^[+-]?[0-9]+:{_BODY}$"
 
 
 # Possessive, so that a line of any length needs no stack for going back.
-_LINE_PATTERN = rf"^{_BODY}(?: +[+-]?[0-9]+:{_BODY})*+$"
+# Indices of more than 18 digits may not fit 64 bits.
+_LINE_PATTERN = rf"^{_BODY}(?: +[+-]?0*[0-9]{{1,18}}:{_BODY})*+$"
 
 
 def _entries(pairs: Column) -> Column:
@@ -59,8 +63,10 @@ def with_libsvm(df: DataFrame, line_col: str = "line", width: int | None = None)
     """Add ``reason``, ``label``, ``indices``, ``values``, ``max_index``.
 
     ``reason`` is null on valid lines.  ``indices`` are zero-based and hold
-    only non-zero values.  With ``width=None`` only the lower index bound
-    is checked, so a width can be inferred afterwards.
+    only non-zero values.  With ``width=None`` a width can be inferred
+    afterwards.  A width of up to :data:`UNROLL_WIDTH` also gives the dense
+    ``features``; wider points stay sparse, so neither the plan nor the rows grow
+    with the width.
 
     Valid lines take a fast path: one regular expression checks the shape,
     and indices and values are extracted and cast as whole arrays, all in
@@ -83,7 +89,7 @@ def with_libsvm(df: DataFrame, line_col: str = "line", width: int | None = None)
     finite_values = (n == 0) | ((F.array_max(val) < F.lit(float("inf"))) & (F.array_min(val) > F.lit(float("-inf"))))
     finite_label = F.abs(label) < F.lit(float("inf"))
     low_ok = (n == 0) | (F.array_min(idx) >= 1)
-    high_ok = F.lit(True) if width is None else ((n == 0) | (F.array_max(idx) <= F.lit(width)))
+    high_ok = (n == 0) | (F.array_max(idx) <= F.lit(LARGEST_INDEX if width is None else min(width, LARGEST_INDEX)))
     ascending = (F.sort_array(idx) == idx) & (F.size(F.array_distinct(idx)) == n)
     reason = (
         F.when(line.isNull(), "null")
@@ -99,7 +105,7 @@ def with_libsvm(df: DataFrame, line_col: str = "line", width: int | None = None)
     stage = stage.withColumn("_kept", F.when(ok, kept))
     m = F.col("_kept")
     dense = []
-    if width is not None:
+    if width is not None and width <= UNROLL_WIDTH:
         # One lookup per position: the map is built once per row.
         dense = [
             F.when(ok, F.array(*[F.coalesce(F.try_element_at(m, F.lit(i + 1).cast("bigint")), F.lit(0.0)) for i in range(width)])).alias("features")
@@ -117,10 +123,11 @@ def with_libsvm(df: DataFrame, line_col: str = "line", width: int | None = None)
 
 def valid_points(df: DataFrame, width: int, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Valid rows as ``keep`` columns + ``label``, ``size``, ``indices``,
-    ``values`` and the dense ``features`` array of length ``width``."""
+    ``values`` and, up to :data:`UNROLL_WIDTH`, the dense ``features``."""
     parsed = valid_rows(with_libsvm(df, line_col, width))
     keep = keep if keep is not None else [c for c in df.columns if c != line_col]
-    return parsed.select(*keep, "label", F.lit(width).alias("size"), "indices", "values", "features")
+    dense = ["features"] if width <= UNROLL_WIDTH else []
+    return parsed.select(*keep, "label", F.lit(width).alias("size"), "indices", "values", *dense)
 
 
 def rejected_lines(df: DataFrame, width: int | None, id_col: str, line_col: str = "line") -> DataFrame:

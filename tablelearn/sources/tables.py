@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,14 +31,20 @@ def read_table(
     name: str,
     columns: list[str] | None = None,
     spread_narrow: bool = True,
+    where: Column | None = None,
 ) -> DataFrame:
-    """``<folder>/<name>.parquet`` as a DataFrame.
+    """``<folder>/<name>.parquet`` as a DataFrame, its rows limited to ``where``.
+
+    Filters on a parsed frame stay above the parse, so rows that a job does not
+    need, such as those of the other part of a split, are best left out here.
 
     ``spread_narrow`` deals a narrow scan over all cores before per-row
     parsing; jobs that aggregate first should pass False, since a partial
     aggregate on the scan task is cheaper than an extra shuffle.
     """
     df = spark.read.parquet(table_path(folder, name))
+    if where is not None:
+        df = df.filter(where)
     if columns:
         df = df.select(*columns)
     return spread(df) if spread_narrow else df

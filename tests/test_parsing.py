@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.numbers import is_number
 from tablelearn.functions.text import distinct_items, word_tokens
 from tablelearn.sources.delimited import with_category_text, with_dense, with_labelled_dense, with_positional_csv
+from tablelearn.plans import plane
 from tablelearn.sources.libsvm import labelled_points, with_libsvm
 from tablelearn.sources.tables import rejected_rows, valid_rows
 
@@ -129,3 +130,21 @@ def test_category_text_truncate_option(spark):
     df = spark.createDataFrame([(1, "spam,win, now, free")], "id long, line string")
     row = valid_rows(with_category_text(df, truncate=True)).first()
     assert (row["category"], row["message"]) == ("spam", "win")
+
+
+def test_libsvm_indices_of_any_size(spark):
+    lines = [(1, "1 1:1 3000000000:2"), (2, "0 2:1 1000000:5"), (3, "1 99999999999999999999:1"), (4, "1")]
+    valid, rejected, width = labelled_points(spark.createDataFrame(lines, "id long, line string"), keep=["id"])
+    assert width == 1_000_000
+    assert {r["id"]: (r["size"], r["indices"], r["values"]) for r in valid.collect()} == {
+        2: (width, [1, 999_999], [1.0, 5.0]), 4: (width, [], []),
+    }
+    assert {r["id"]: r["reason"] for r in rejected.collect()} == {1: "index_range", 3: "bad_token"}
+
+
+def test_each_part_of_a_split_parses_only_its_rows(spark, small_tables):
+    train, _ = plane.train_test(spark, small_tables, "offset")
+    plan = train._jdf.queryExecution().executedPlan().toString()
+    scan = plan[plan.index("PushedFilters"):]
+    assert "EqualTo(set_name,offset)" in scan[:200]
+    assert plan.rindex("md5") > plan.rindex("regexp_extract_all")  # the plan lists the scan last

@@ -65,7 +65,7 @@ def test_vocabulary_of_common_terms(spark, small_tables):
 
 
 def test_gini_tree_root_has_the_largest_gain(spark, small_tables):
-    train, _ = labelled.split(car.points(spark, small_tables), "rating_id", car.TREE_SEED)
+    train, _ = car.train_test(spark, small_tables, car.TREE_SEED)
     rows = [(r.features, r.label) for r in train.select("features", "label").collect()]
 
     def gini(own):
