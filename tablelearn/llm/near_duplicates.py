@@ -216,21 +216,22 @@ def _sharing_rarest(members: DataFrame) -> DataFrame:
     meeting = by_group(early, "a").join(by_group(rows, "b"), "shingle").filter((F.col("group_a") != F.col("group_b")) & enough)
     pairs = meeting.select("shingle", "group_a", "group_b").join(by_member(early, "a"), ["shingle", "group_a"])
     pairs = pairs.join(by_member(rows, "b"), ["shingle", "group_b"]).filter((F.col("size_a") <= F.col("size_b")) & enough)
-    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "group_a", "group_b").dropDuplicates(["a", "b"])
 
 
 def _confirmed(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of ``(a, b)`` that are linked by their full sets."""
+    """The pairs of ``(a, b, ...)`` that are linked by their full sets."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = (batch.column("set_a"), batch.column("set_b"))
             good = [linked(*(np.frombuffer(x.as_py(), np.uint64) for x in pair)) for pair in zip(*sides, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+            yield batch.select(names).filter(pa.array(good, pa.bool_()))
 
+    names = pairs.columns
     sets = members.select("id", "set")
-    both = pairs.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return materialize(both.mapInArrow(apply, pairs.select("a", "b").schema))
+    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    return materialize(both.mapInArrow(apply, pairs.schema))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -238,17 +239,39 @@ def connected(links: DataFrame) -> DataFrame:
     it is connected with.  Labels spread to neighbours and then jump to the
     label of their label, so long chains take few rounds."""
     both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
-    groups = materialize(both.groupBy(F.col("a").alias("id")).agg(F.least(F.first("a"), F.min("b")).alias("group")))
+    groups = both.groupBy(F.col("a").alias("id")).agg(F.least(F.first("a"), F.min("b")).alias("group"))
     while True:
-        of_b = groups.select(F.col("id").alias("b"), F.col("group").alias("other"))
-        spread = both.join(of_b, "b").groupBy(F.col("a").alias("id")).agg(F.min("other").alias("other"))
-        spread = groups.join(spread, "id").select("id", "group", F.least("group", "other").alias("new"))
-        jump = groups.select(F.col("id").alias("new"), F.col("group").alias("further"))
-        spread = spread.join(jump, "new").select("id", "group", F.least("new", "further").alias("new"))
-        spread = materialize(spread)
-        groups = spread.select("id", F.col("new").alias("group"))
+        groups = materialize(groups)
+        spread = both.join(groups.toDF("b", "other"), "b").select(F.col("a").alias("id"), F.lit(None).alias("group"), "other")
+        spread = spread.union(groups.select("id", "group", F.col("group").alias("other"))).groupBy("id")
+        spread = materialize(spread.agg(F.max("group").alias("group"), F.min("other").alias("new")))
         if spread.filter(F.col("group") != F.col("new")).isEmpty():
             return groups
+        jump = spread.select(F.col("id").alias("new"), F.col("new").alias("further"))
+        groups = spread.join(jump, "new").select("id", F.least("new", "further").alias("group"))
+
+
+def roots(parents: DataFrame) -> DataFrame:
+    """``(id, group)``: where the way up from each id ends, given ``(id, group)``
+    with one smaller parent each.  Every round doubles the steps taken."""
+    groups = materialize(parents)
+    while True:
+        above = groups.select(F.col("id").alias("group"), F.col("group").alias("further"))
+        found = materialize(groups.join(above, "group", "left").select("id", F.coalesce("further", "group").alias("group"), "further"))
+        groups = found.select("id", "group")
+        if found.filter("further is not null").isEmpty():
+            return groups
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after joining those that ``links`` connect.  Groups are named
+    by their smallest member, which has no row of its own; only links between
+    groups are solved."""
+    if links.isEmpty():
+        return groups
+    joined = connected(links.select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))).filter("id != group")
+    moved = groups.join(joined.toDF("group", "new"), "group", "left").select("id", F.coalesce("new", "group").alias("group"))
+    return materialize(moved.union(joined))
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -278,17 +301,14 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, id_column: st
     members = materialize(texts.join(compared, "id").select("id", "text").mapInArrow(pack, f"id {kind}, set binary"))
 
     best = pairs.select("b", F.struct("likely", "a").alias("x")).groupBy("b").agg(F.max("x").alias("x")).select("x.a", "b")
-    links = _confirmed(best, members)
-    groups = connected(links)
-    own = groups.select(F.col("id").alias("a"), F.col("group").alias("of_a"))
-    apart = pairs.join(best, ["a", "b"], "left_anti").join(own, "a", "left").join(own.toDF("b", "of_b"), "b", "left")
-    apart = apart.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-    links = links.union(_confirmed(apart, members))
-    groups = connected(links)
+    # Each document has one best candidate before it, so these links are a forest.
+    groups = roots(_confirmed(best, members).select(F.col("b").alias("id"), F.col("a").alias("group")))
+    apart = pairs.select("a", "b").join(best, ["a", "b"], "left_anti")
+    for side in "ab":
+        apart = apart.join(groups.toDF(side, "group"), side, "left").withColumn(f"group_{side}", F.coalesce("group", side)).drop("group")
+    groups = _merged(groups, _confirmed(apart.filter("group_a != group_b").select("a", "b", "group_a", "group_b"), members))
     hidden = members.join(crowded, "id").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    more = _confirmed(_sharing_rarest(hidden), members)
-    if not more.isEmpty():
-        groups = connected(links.union(more))
+    groups = _merged(groups, _confirmed(_sharing_rarest(hidden), members))
 
     equal = equal.select("mark", F.col("first.id").alias("first")).join(groups.toDF("first", "group"), "first", "left")
     equal = equal.select("mark", F.coalesce("group", "first").alias("group"))
