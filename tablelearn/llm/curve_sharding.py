@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 GRID_BITS = 12  # of all columns together
 ROWS_PER_PIECE = 500
+TEXT_RANGES = 64
 
 
 def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
@@ -52,12 +53,21 @@ def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number in the column's own order: of a string, its first six bytes."""
-    if isinstance(df.schema[name].dataType, T.NumericType):
-        return F.col(name).cast("double")
-    padded = F.rpad(F.hex(F.encode(F.substring(F.col(name).cast("string"), 1, 6), "utf-8")), 12, "0")
-    return F.conv(padded, 16, 10).cast("double")
+def _text_bounds(df: DataFrame, name: str, steps: int) -> list[str]:
+    """Values of a text column that cut its rows into about equal steps.
+
+    Distinct values are sorted into ``TEXT_RANGES`` ranges, of which only the last
+    value and the number of rows come to the driver.
+    """
+    counts = df.select(F.col(name).cast("string").alias("value")).dropna().groupBy("value").count()
+    ranges = counts.repartitionByRange(TEXT_RANGES, "value").groupBy(F.spark_partition_id()).agg(F.max("value").alias("last"), F.sum("count").alias("n"))
+    ranges = sorted(ranges.select("last", "n").collect())
+    total, through, bounds = sum(r.n for r in ranges), 0, []
+    for r in ranges[:-1]:
+        through += r.n
+        if through * steps >= (len(bounds) + 1) * total and len(bounds) < steps - 1:
+            bounds.append(r.last)
+    return bounds
 
 
 def _literal(values: list) -> Column:
@@ -70,11 +80,14 @@ def curve_position(df: DataFrame, columns: list[str]) -> Column:
     bits = GRID_BITS // len(columns)
     steps = 1 << bits
     shares = [k / steps for k in range(1, steps)]
-    numbers = [_as_number(df, name) for name in columns]
-    found = df.agg(*(F.percentile_approx(x, shares, 1000).alias(f"q{k}") for k, x in enumerate(numbers))).first()
+    numbers = [name for name in columns if isinstance(df.schema[name].dataType, T.NumericType)]
+    quantiles = [F.percentile_approx(F.col(name).cast("double"), shares, 1000) for name in numbers]
+    found = dict(zip(numbers, df.agg(F.lit(0), *quantiles).first()[1:], strict=True))
     cell = F.lit(0)
-    for x, bounds in zip(numbers, found, strict=True):
-        step = sum(((x > bound).cast("int") for bound in sorted({*(bounds or ())})), F.lit(0))
+    for name in columns:
+        x = F.col(name).cast("double" if name in found else "string")
+        bounds = found[name] or () if name in found else _text_bounds(df, name, steps)
+        step = sum(((x > F.lit(bound)).cast("int") for bound in sorted({*bounds})), F.lit(0))
         cell = cell * steps + F.coalesce(step, F.lit(0))
     order = [hilbert_index(c, bits) for c in product(range(steps), repeat=len(columns))]
     return F.get(_literal(order), cell)

@@ -8,8 +8,10 @@ a contained item makes up a good part of the window, and one of the ``HASHES``
 minima is almost surely its own.  Candidates are then confirmed on the full
 shingle sets of item and document.
 
-Shingles are runs of five lower-cased words.  An item is contained when at
-least 0.8 of its distinct shingles occur in the document, wherever they stand.
+Shingles are runs of five lower-cased words; in scripts written without spaces
+every letter is a word.  An item is contained when at least 0.8 of its distinct
+shingles occur in the document, wherever they stand.  An item of fewer words is
+one shingle, and contained where just these words follow each other.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ HASHES = 64
 ITEMS_PER_BLOCK = 20_000  # items that one pass over the documents looks for
 
 _WORDS = re.compile(r"\w+")
+# Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+_WORDS_OR_LETTERS = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _ODD = np.random.default_rng(7).integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = np.uint32(10)
 _CHARS_AT_ONCE = 300_000
@@ -40,18 +45,21 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the five-word runs of all texts, one after another,
-    and how many each text has; a text of fewer words has none."""
-    words = [_WORDS.findall(text.lower()) for text in texts]
+def words_of(text: str) -> list[str]:
+    return (_WORDS if text.isascii() else _WORDS_OR_LETTERS).findall(text.lower())
+
+
+def shingles(words: list[list[str]], width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the runs of ``width`` words of all texts, one after
+    another, and how many each text has; a text of fewer words has none."""
     lengths = np.array([len(own) for own in words])
     # Texts and items are only compared within one process, so Python's own hash will do.
     hashes = np.fromiter(map(hash, chain.from_iterable(words)), np.int64, lengths.sum()).view(np.uint64)
-    counts = np.maximum(lengths - SHINGLE_WORDS + 1, 0)
+    counts = np.maximum(lengths - width + 1, 0)
     if not counts.any():
         return np.empty(0, np.uint64), counts
-    runs = np.zeros(len(hashes) - SHINGLE_WORDS + 1, np.uint64)
-    for k in range(SHINGLE_WORDS):
+    runs = np.zeros(len(hashes) - width + 1, np.uint64)
+    for k in range(width):
         runs = _mix(runs + hashes[k : k + len(runs)])
     first = np.repeat(np.cumsum(lengths) - lengths - (np.cumsum(counts) - counts), counts)
     return runs[first + np.arange(counts.sum())], counts
@@ -68,9 +76,13 @@ class ItemIndex:
     def __init__(self, items: list[tuple[object, str | None]]):
         self.shingles = {}
         self.tables: dict[int, dict[tuple[int, int], list]] = {}
+        self.short: dict[int, dict[int, list]] = {}  # by number of words: the run -> its items
         for item, text in items:
-            own = np.unique(shingles([text or ""])[0])
-            if len(own):
+            words = words_of(text or "")
+            own = np.unique(shingles([words], min(len(words), SHINGLE_WORDS) or 1)[0])
+            if 0 < len(words) < SHINGLE_WORDS:
+                self.short.setdefault(len(words), defaultdict(list))[int(own[0])].append(item)
+            elif len(own):
                 self.shingles[item] = own
                 table = self.tables.setdefault(size_class(len(own)), defaultdict(list))
                 for k, value in enumerate(_minima(own, np.zeros(1, int))[:, 0].tolist()):
@@ -94,7 +106,20 @@ class ItemIndex:
         return found
 
     def _contained(self, texts: list[str]) -> list[tuple[int, object, float]]:
-        runs, counts = shingles(texts)
+        words = [words_of(text) for text in texts]
+        return self._short_items(words) + self._long_items(words)
+
+    def _short_items(self, words: list[list[str]]) -> list[tuple[int, object, float]]:
+        found = set()
+        for width, items in self.short.items():
+            runs, counts = shingles(words, width)
+            owner = np.repeat(np.arange(len(words)), counts)
+            for at in np.flatnonzero(np.isin(runs, np.array([*items], np.uint64))).tolist():
+                found.update((int(owner[at]), item, 1.0) for item in items[int(runs[at])])
+        return sorted(found)
+
+    def _long_items(self, words: list[list[str]]) -> list[tuple[int, object, float]]:
+        runs, counts = shingles(words)
         if not len(runs) or not self.tables:
             return []
         ends = np.cumsum(counts)
@@ -145,9 +170,8 @@ def find_contained(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
 
     Items are searched in blocks of ``ITEMS_PER_BLOCK``, one pass over the
     documents each, so what an executor holds is bounded however many items
-    there are.  Texts of items and documents that are null or have fewer than
-    five words contain nothing and are contained nowhere.  Repeated items
-    count once; repeated documents each have their own rows.
+    there are.  Texts of items and documents that are null or have no words
+    contain nothing and are contained nowhere.  Repeated items count once; repeated documents each have their own rows.
     """
     schema = T.StructType(
         [

@@ -83,7 +83,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -
         F.collect_list(value).alias("whole"),
         F.collect_list(F.array(*held)).alias("held"),
     )
-    found = found.withColumn("signature", F.sort_array(F.concat("whole", _filled("whole", "held"))))
+    # The values have thirty bits.
+    found = found.withColumn("signature", F.sort_array(F.concat("whole", _filled("whole", "held"))).cast("array<int>"))
     return found.select(*(F.col(name).alias(key) for key, name in zip(keys, own, strict=True)), "signature")
 
 
@@ -95,7 +96,7 @@ def as_text(signature: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """The share of entries in which two signatures agree, from 0 to 1; two
     empty ones are alike."""
-    none = F.array().cast("array<bigint>")
+    none = F.array().cast("array<int>")
     a, b = F.coalesce(a, none), F.coalesce(b, none)
     entries = F.size(F.array_union(F.transform(a, lambda x: F.shiftright(x, 24)), F.transform(b, lambda x: F.shiftright(x, 24))))
     return F.when(entries == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / entries)

@@ -23,6 +23,7 @@ from tablelearn.workspace import materialize
 WEIGHTS = (5, 2, 1)  # by source name in code-point order, repeating; null comes last
 MAX_EPOCHS = 3
 SEED = 17
+BROADCAST_SOURCES = 100_000
 _RANGES = 4096
 _DRAW_BITS = 62
 
@@ -114,6 +115,8 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         word_count(F.col(text_column)).alias("size"),
     )
     copies = F.col("whole") + (F.col("draw") <= F.col("cut")).cast("int")
+    if plan.count() <= BROADCAST_SOURCES:  # then the rows stay where they are
+        plan = F.broadcast(plan)
     return rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
         "row", "size", "source_size", "target", copies.alias("copies")
     )

@@ -37,10 +37,6 @@ _LEXICONS = 24
 _STEMS = (4, 5, 6, 7)  # lengths of word beginnings
 _OFTEN = 400  # words a text may have for each use of a frequent beginning
 _WORD = re.compile(r"[^\W\d_]+")
-# Insults that count as terms even where no labelled row has them.
-_INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
-
-_UNSEEN = 4.0  # the weight of an insult that no labelled text has
 
 
 def _words(text: str) -> tuple[Counter, int]:
@@ -136,9 +132,9 @@ def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.3) -> np.ndarray
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
     """Learn from the rows of ``labels`` (id, 0 or 1) that are ``usable``.
 
-    Null ids and labels are left out, and an id that is repeated counts as
-    toxic if any of its labels says so.  Equal texts count once.  Without
-    both kinds of label only the built-in insults have weight.
+    Null ids and labels are left out.  Equal texts count once, and they are
+    toxic if any label of them says so, as is an id that is repeated.  Without
+    both kinds of label nothing can be learned, and no text is toxic.
     """
     known = labels.filter(usable) if usable is not None else labels
     known = known.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).dropna()
@@ -147,18 +143,17 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     # LABELLED_ROWS pairs of numbers: small enough to send everywhere.
     rows = texts.join(F.broadcast(known), "id").select("label", "text")
-    rows = materialize(rows.dropDuplicates(["text"]))
+    rows = materialize(rows.groupBy("text").agg(F.max("label").alias("label")).select("label", "text"))
 
     sizes = {row.label: row.n for row in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
-        return ToxicityModel(dict.fromkeys(_INSULTS, _UNSEEN), (1.0, 1.0), -3.0)
+        return ToxicityModel({}, (0.0, 0.0), -3.0)
     counts = rows.mapInArrow(_count_terms, "term string, bad bigint, good bigint").groupBy("term")
     counts = materialize(counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
     distinct = counts.count()
     telling = counts.filter("bad >= 3 and bad >= 10 * good").orderBy(F.desc("bad"), "term").limit(20 * MAX_TERMS)
-    terms = choose_terms([tuple(row) for row in telling.collect()], toxic, clean, distinct)
-    terms = sorted({*terms, *_INSULTS})
+    terms = sorted(choose_terms([tuple(row) for row in telling.collect()], toxic, clean, distinct))
 
     places = dict(zip(terms, range(len(terms)), strict=True))
     found = T.StructField("found", T.ArrayType(T.IntegerType()))
@@ -175,9 +170,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col
         x[k, -2:] = _patterns(len(own), n)
     lexicons = [x[:, k : len(terms) : _LEXICONS].any(1) for k in range(min(_LEXICONS, len(terms)))]
     votes = np.column_stack([*lexicons, x[:, -2:], y]).astype(float)
-    weights = fit_linear(x, label_model(votes, y))
-    weights[: len(terms)][~x[:, : len(terms)].any(0)] = _UNSEEN
-    weights = weights.tolist()
+    weights = fit_linear(x, label_model(votes, y)).tolist()
     return ToxicityModel(dict(zip(terms, weights, strict=False)), (weights[-3], weights[-2]), weights[-1])
 
 

@@ -111,10 +111,25 @@ def test_token_files(spark, docs, none, texts, scratch):
 def test_benchmark_items(spark, docs, texts):
     items = [(1, " ".join(texts[5].split()[900:930])), (2, None), (3, "kaa"), (1, " ".join(texts[5].split()[900:930]))]
     items = spark.createDataFrame(items, "item_id int, text string")
-    assert [tuple(r) for r in decontamination.find_contained(docs, items).collect()] == [(5, 1, 1.0)]
+    short = [(k, 3, 1.0) for k, text in enumerate(texts) if "kaa" in (text or "").lower().split()]
+    assert sorted(map(tuple, decontamination.find_contained(docs, items).collect())) == sorted([(5, 1, 1.0), *short])
     assert decontamination.find_contained(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_that_are_short_or_without_spaces(spark):
+    page = "".join(chr(0x4E00 + 37 * k % 900) for k in range(700))
+    docs = [(1, f"see {page}。"), (2, "They met. Who wrote the Odyssey? Homer did."), (3, page[::-1]), (4, "who wrote it, the odyssey")]
+    items = [(1, page[300:360]), (2, "Who wrote the Odyssey?"), (3, page[5:8]), (4, " ")]
+    found = decontamination.find_contained(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1.0), (1, 3, 1.0), (2, 2, 1.0)]
+
+
+def test_long_names_narrow_shards_as_short_ones_do(spark):
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat(F.lit("a_source_called_"), (F.col("id") * 7 % 20).cast("string")).alias("source"))
+    placed = curve_sharding.shard_documents(rows, ["source"], F.lit(1), 10).groupBy("shard")
+    assert all(r.n <= 4 for r in placed.agg(F.count_distinct("row.source").alias("n")).collect())
+
+
 def test_mix(docs, none, texts):
     rows = source_mixing.mix_sources(docs).select("row.doc_id", "row.source", "row.size", F.col("size").alias("words"), "source_size", "target", "copies").collect()
     assert len(rows) == len(texts) and all(r.words == len((texts[r.doc_id] or "").split()) and r.size == "y" for r in rows)
@@ -173,10 +188,11 @@ def test_toxicity_is_learned_from_labels(spark, none):
     model = toxicity.fit(table, table.select("doc_id", "toxic"), usable=F.col("doc_id") % 3 != 1)
     scores = {r.doc_id: r.score for r in toxicity.score_texts(table, model).collect()}
     assert all((scores[k] >= 0.7) == bool(label) for k, _, label in rows if label is not None and k % 3 == 1)
-    assert scores[2000] == scores[2001] < 0.5 < scores[2002]
+    # Only labels teach what is toxic.
+    assert scores[2000] == scores[2001] == scores[2002] < 0.5
     kept = toxicity.without_toxic(table, model)
-    assert kept.columns == table.columns and kept.count() == len(rows) - 201
-    assert toxicity.fit(none, table.select("doc_id", "toxic").limit(0)).score("an idiot") > 0.5
+    assert kept.columns == table.columns and kept.count() == len(rows) - 200
+    assert toxicity.fit(none, table.select("doc_id", "toxic").limit(0)).score("grumpfen") < 0.5
 
 
 def test_language_model(docs, none, texts):
@@ -201,3 +217,11 @@ def test_pipeline(spark, docs, scratch):
     found = corpus_pipeline.run(spark, scratch)
     assert found.columns == [*docs.columns, "shard", "slot"]
     assert 0 < found.select("doc_id").distinct().count() < docs.count()
+
+
+def test_pipeline_of_an_empty_table_that_has_shards(spark, none, scratch):
+    none.withColumn("shard", F.lit(1)).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, scratch)
+    assert found.columns == [*none.columns, "shard", "slot"] and found.count() == 0
