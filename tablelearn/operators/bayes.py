@@ -26,6 +26,7 @@ from tablelearn.operators.vocabulary import BROADCAST_TERMS
 from tablelearn.workspace import materialize
 
 CLASSES = (0.0, 1.0)
+PARAMETER_SCHEMA = "label double, term_index int, term string, log_prior double, log_likelihood double"
 
 
 @dataclass

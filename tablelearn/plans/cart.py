@@ -22,9 +22,10 @@ from tablelearn.operators.patterns import (
 from tablelearn.operators.sketches import approx_distinct
 from tablelearn.plans import sql_parts
 from tablelearn.plans.outputs import JobOutputs
-from tablelearn.sources.baskets import CART_COLUMNS, baskets, landed_baskets, latest_versions
+from tablelearn.sources.baskets import CART_COLUMNS, CART_SCHEMA, baskets, landed_baskets
 from tablelearn.sources.files import read_text_folder, write_text_folder
 from tablelearn.sources.tables import read_table
+from tablelearn.sources.versions import VersionedTable
 from tablelearn.workspace import materialize
 
 TABLE = "cart_lines"
@@ -53,21 +54,16 @@ def basket_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_baskets(raw)
 
 
-def latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exactly the latest version of each cart, every column as landed."""
-    return latest_versions(carts(spark, tables_dir)).select(*CART_COLUMNS)
+def latest(spark: SparkSession, tables_dir: str, target: str | None = None, number: int = 0) -> DataFrame:
+    """Exactly the latest version of each cart, every column as landed.
 
-
-def upsert_latest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into ``target``, keeping each cart's latest version.
-
-    Idempotent: merging the same rows again, in any order or split, gives
-    the same table, and an older row never replaces a newer one.
+    The landed rows are merged into the cart table in the folder ``target``, a new
+    one unless given, as its upsert with this ``number``.  Merging the same rows
+    again changes nothing, and an older row never replaces a newer one.
     """
-    rows = batch.select(*CART_COLUMNS)
-    if target is not None:
-        rows = target.select(*CART_COLUMNS).unionByName(rows)
-    return latest_versions(rows)
+    table = VersionedTable(target or JobOutputs(spark, "cart-table").folder, CART_SCHEMA, "cart_id", "loaded_at")
+    table.upsert(carts(spark, tables_dir), number)
+    return table.rows(spark).select(*CART_COLUMNS)
 
 
 def frequent(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:

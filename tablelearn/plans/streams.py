@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelearn.operators.bayes import PARAMETER_SCHEMA, NaiveBayesModel
 from tablelearn.plans import sms
 from tablelearn.plans.outputs import JobOutputs
 from tablelearn.sources.centres import load_centres
 from tablelearn.sources.tables import read_table, table_path
+from tablelearn.sources.versions import read_or_empty
 from tablelearn.streaming import carts, scoring
 
 
@@ -48,10 +50,15 @@ def cart_itemsets_refresh(spark: SparkSession, tables_dir: str, state_folder: st
 
 
 def sms_scoring(spark: SparkSession, tables_dir: str, state_folder: str | None = None) -> DataFrame:
-    """Fit the message model once in batch, then score the stream."""
-    out = JobOutputs(spark, "sms-stream")
-    model, _, _ = sms.fitted_model(spark, tables_dir, out)
-    state = state_folder or out.path("stream")
+    """Score the stream with a model fitted in batch beforehand.  It is kept with
+    the stream's state, so a resumed stream goes on with the same model."""
+    state = state_folder or JobOutputs(spark, "sms-stream").folder
+    path = f"{state}/model"
+    if read_or_empty(spark, path, PARAMETER_SCHEMA, "part int").isEmpty():
+        model, _, _ = sms.fitted_model(spark, tables_dir)
+        model.params.write.mode("overwrite").parquet(f"{path}/part=0")
+    params = read_or_empty(spark, path, PARAMETER_SCHEMA, "part int").drop("part")
+    model = NaiveBayesModel(params, params.select("term_index").distinct().count())
     folder, files = _source(spark, tables_dir, "sms_inbox")
     return scoring.score_messages(spark, model, folder, state, files, files_per_batch=FILES_PER_BATCH)
 

@@ -1,11 +1,8 @@
 """Cart lines as a stream: latest-version table, daily item counts and
 frequent item sets kept current.
 
-The cart table is kept merge-on-read: each micro-batch writes the newest
-version of every cart it touched to its own batch folder, and the table is
-the newest version per cart over all batch folders.  Applying a batch
-twice, or batches in any split, gives the same table, and an older
-version never wins over a newer one.
+Every micro-batch is an upsert of :class:`~tablelearn.sources.versions.VersionedTable`,
+numbered like the batch, so one that is replayed after a failure counts once.
 """
 
 from __future__ import annotations
@@ -16,10 +13,10 @@ from pyspark.sql import functions as F
 from tablelearn.functions.text import distinct_items
 from tablelearn.functions.time import utc_date
 from tablelearn.operators.patterns import frequent_itemsets
-from tablelearn.sources.baskets import CART_COLUMNS, latest_versions
+from tablelearn.sources.baskets import CART_SCHEMA
+from tablelearn.sources.versions import VersionedTable
 from tablelearn.streaming.landing import StreamState, landing_stream, read_batches, run_until_caught_up, write_batch
 
-CART_SCHEMA = "cart_id bigint, store_code string, customer_id bigint, checkout_ts timestamp, loaded_at timestamp, line string"
 COUNT_SCHEMA = "day date, item string, delta bigint"
 ITEMSET_SCHEMA = "items array<string>, freq bigint"
 
@@ -29,30 +26,9 @@ def _source(spark: SparkSession, folder: str, pattern: str, files_per_batch: int
     return landing_stream(spark, folder, pattern, schema, files_per_batch)
 
 
-def cart_table(
-    spark: SparkSession,
-    state: StreamState,
-    before_batch: int | None = None,
-    only: DataFrame | None = None,
-) -> DataFrame:
-    """The latest version of each cart over the batches written so far
-    (only batches before ``before_batch`` when given, and only the carts
-    listed in ``only``).
-
-    The cart filter is applied before the latest-version window; as the
-    window is partitioned by cart, that gives the same rows while only the
-    listed carts' versions are shuffled.
-    """
-    versions = read_batches(spark, state, "versions", CART_SCHEMA)
-    if before_batch is not None:
-        versions = versions.filter(F.col("batch") < before_batch)
-    if only is not None:
-        versions = versions.join(only, "cart_id", "left_semi")
-    return latest_versions(versions.select(*CART_COLUMNS))
-
-
-def _write_versions(batch: DataFrame, state: StreamState, batch_id: int) -> None:
-    write_batch(latest_versions(batch.select(*CART_COLUMNS)), state, "versions", batch_id)
+def cart_table(state: StreamState) -> VersionedTable:
+    """The stream's table of latest cart versions."""
+    return VersionedTable(state.output("carts"), CART_SCHEMA, "cart_id", "loaded_at")
 
 
 def ingest(
@@ -66,10 +42,10 @@ def ingest(
     state = StreamState(state_folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_versions(batch, state, batch_id)
+        cart_table(state).upsert(batch, batch_id)
 
     run_until_caught_up(_source(spark, source_folder, pattern, files_per_batch), state, handle)
-    return cart_table(spark, state)
+    return cart_table(state).rows(spark)
 
 
 def _day_items(carts: DataFrame) -> DataFrame:
@@ -96,10 +72,11 @@ def daily_item_counts(
     state = StreamState(state_folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_versions(batch, state, batch_id)
+        carts = cart_table(state)
+        carts.upsert(batch, batch_id)
         touched = batch.select("cart_id").distinct()
-        before = cart_table(spark, state, before_batch=batch_id, only=touched)
-        after = cart_table(spark, state, before_batch=batch_id + 1, only=touched)
+        before = carts.rows(spark, before=batch_id, only=touched)
+        after = carts.rows(spark, before=batch_id + 1, only=touched)
         changes = (
             _day_items(after).withColumn("delta", F.lit(1))
             .unionByName(_day_items(before).withColumn("delta", F.lit(-1)))
@@ -135,8 +112,8 @@ def itemsets_refresh(
     state = StreamState(state_folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_versions(batch, state, batch_id)
-        carts = cart_table(spark, state, before_batch=batch_id + 1)
+        cart_table(state).upsert(batch, batch_id)
+        carts = cart_table(state).rows(spark, before=batch_id + 1)
         baskets = carts.select(distinct_items(F.col("line")).alias("items")).filter(F.size("items") > 0)
         write_batch(frequent_itemsets(baskets, min_support), state, "itemsets", batch_id)
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablelearn.sources.versions import read_or_empty
+
 
 @dataclass(frozen=True)
 class StreamState:
@@ -64,12 +64,6 @@ def write_batch(df: DataFrame, state: StreamState, name: str, batch_id: int) ->
     df.write.mode("overwrite").parquet(state.batch_output(name, batch_id))
 
 
-def read_batches(spark: SparkSession, state: StreamState, name: str, schema: StructType | str) -> DataFrame:
+def read_batches(spark: SparkSession, state: StreamState, name: str, schema: str) -> DataFrame:
     """All batch outputs written so far, with their ``batch`` number."""
-    path = state.output(name)
-    try:
-        df = spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumn("batch", F.lit(None).cast("bigint"))
-    return df.withColumn("batch", F.col("batch").cast("bigint"))
+    return read_or_empty(spark, state.output(name), schema, "batch bigint")
