@@ -91,6 +91,25 @@ def count_cutoff(counts: DataFrame, size: int) -> tuple[int, int]:
     return int(row["cut"]), int(row["n_at_cut"])
 
 
+def telling_terms(docs: DataFrame, id_col: str, most: int = 5, tokens_col: str = "tokens") -> DataFrame:
+    """``(id, rank, term, score)``: each document's ``most`` terms of highest score,
+    how often it has a term times ``ln((n + 1) / (d + 1))``, where ``d`` of all
+    ``n`` documents have it.  Equal scores rank by code point.
+
+    Every term counts, so the table of terms has no bound; it is sent to all tasks
+    only while it is small.
+    """
+    n = docs.count()
+    own = docs.select(id_col, F.explode(tokens_col).alias("term")).groupBy(id_col, "term").agg(F.count("*").alias("k"))
+    own = materialize(own)
+    spread = materialize(own.groupBy("term").agg(F.count("*").alias("d")))
+    spread = F.broadcast(spread) if spread.count() <= BROADCAST_TERMS else spread
+    score = F.col("k") * F.log(F.lit(n + 1) / (F.col("d") + 1))
+    scored = own.join(spread, "term").select(id_col, "term", score.alias("score"))
+    best = Window.partitionBy(id_col).orderBy(F.desc("score"), "term")
+    return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most).select(id_col, "rank", "term", "score")
+
+
 def join_vocabulary(tokens: DataFrame, vocab: DataFrame, size_bound: int) -> DataFrame:
     """Inner join of exploded ``term`` rows with the vocabulary."""
     side = F.broadcast(vocab) if size_bound <= BROADCAST_TERMS else vocab

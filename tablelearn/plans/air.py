@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.functions.time import utc_month
+from tablelearn.operators.drift import feature_drift
 from tablelearn.operators.features import replace_features, scaler_stats, standardize
 from tablelearn.operators.logistic import coefficient_rows, fit_logistic, score_logistic
 from tablelearn.operators.metrics import binary_accuracy
@@ -73,6 +75,20 @@ def feature_quantiles_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_quantiles(points(spark, tables_dir), WIDTH, QUANTILES)
 
 
+# Samples before this moment are the baseline that a model was trained on.
+BASELINE_UNTIL = "2026-01-01 00:00:00+00:00"
+
+
+def feature_drift_job(spark: SparkSession, tables_dir: str, until: str = BASELINE_UNTIL) -> DataFrame:
+    """How far each feature has moved from the baseline, by month: ``(feature_index,
+    month, n, distance)``.  A distance of 0 is no change and 1 is no overlap; it
+    does not depend on the feature's unit."""
+    is_new = F.col("sampled_at") >= F.lit(until).cast("timestamp")
+    keep = ["sampled_at"]
+    rows = labelled.points(spark, tables_dir, TABLE, WIDTH, keep).select(F.when(is_new, utc_month("sampled_at")).alias("month"), "features")
+    return feature_drift(rows, "month", WIDTH).withColumnRenamed("period", "month")
+
+
 # Reference SQL (DuckDB).
 _POINTS = sql_parts.libsvm_points(TABLE, "sample_id", WIDTH)
 
@@ -83,3 +99,23 @@ FROM points, range(1, {WIDTH + 1}) r(j) GROUP BY j"""
 LIBSVM_PARSE_SQL = f"""WITH {sql_parts.libsvm_points(TABLE, "sample_id", None)},
 w AS (SELECT max(list_max(idx)) AS width FROM points)
 SELECT sample_id, label, w.width::INTEGER AS size, indices, vals AS "values" FROM points, w"""
+
+FEATURE_DRIFT_SQL = f"""WITH {_POINTS.replace("sample_id", "sampled_at")},
+v AS (
+    SELECT CASE WHEN sampled_at >= TIMESTAMPTZ '{BASELINE_UNTIL}' THEN date_trunc('month', sampled_at AT TIME ZONE 'UTC')::DATE END AS month,
+           (j - 1)::INTEGER AS feature_index, dense[j] AS x
+    FROM (SELECT sampled_at::TIMESTAMPTZ AS sampled_at, dense FROM points), range(1, {WIDTH + 1}) r(j)
+),
+months AS (SELECT month, feature_index, count(*) AS n FROM v WHERE month IS NOT NULL GROUP BY ALL),
+base AS (SELECT feature_index, count(*) AS n FROM v WHERE month IS NULL GROUP BY ALL),
+cells AS (SELECT month, feature_index, x, count(*) AS c FROM v GROUP BY ALL),
+grid AS (SELECT m.month, m.feature_index, m.n, xs.x FROM months m JOIN (SELECT DISTINCT feature_index, x FROM v) xs USING (feature_index)),
+upto AS (
+    SELECT g.month, g.feature_index, g.n,
+           sum(coalesce(a.c, 0)) OVER w / g.n AS own, sum(coalesce(b.c, 0)) OVER w / base.n AS earlier
+    FROM grid g JOIN base USING (feature_index)
+    LEFT JOIN cells a ON a.month = g.month AND a.feature_index = g.feature_index AND a.x = g.x
+    LEFT JOIN cells b ON b.month IS NULL AND b.feature_index = g.feature_index AND b.x = g.x
+    WINDOW w AS (PARTITION BY g.month, g.feature_index ORDER BY g.x)
+)
+SELECT feature_index, month, any_value(n) AS n, max(abs(own - earlier)) AS distance FROM upto GROUP BY feature_index, month"""

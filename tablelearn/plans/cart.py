@@ -115,6 +115,30 @@ def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offers.agg(F.max("confidence").alias("confidence")).join(bought, ["customer_id", "item"], "left_anti")
 
 
+# Rules are mined on baskets before this moment and tested on later ones.
+BACKTEST_FROM = "2026-01-01 00:00:00+00:00"
+
+
+def rule_backtest(spark: SparkSession, tables_dir: str, since: str = BACKTEST_FROM) -> DataFrame:
+    """Whether each store's past rules still hold: ``(store_code, antecedent,
+    consequent, confidence, later_baskets, later_confidence)``.
+
+    ``later_baskets`` are the store's later baskets with the whole antecedent, and
+    ``later_confidence`` is the share of them with the consequent, null if there
+    are none.  Later baskets never change which rules there are.
+    """
+    is_past = F.col("checkout_ts") < F.lit(since).cast("timestamp")
+    b = materialize(all_baskets(spark, tables_dir).select("store_code", "items", is_past.alias("past")))
+    sets = materialize(frequent_itemsets_by_group(b.filter("past").select("store_code", "items"), "store_code", STORE_SHARE, STORE_FLOOR))
+    rules = materialize(rules_by_group(sets, "store_code", "n_g", STORE_CONFIDENCE))
+    rule = ["store_code", "antecedent", "consequent"]
+    met = applying_rules(b.filter("not past").select("store_code", "items"), rules, sets, "store_code").groupBy(*rule)
+    met = met.agg(F.count("*").alias("later"), F.count_if(F.array_contains("items", F.col("consequent"))).alias("held"))
+    return rules.join(met, rule, "left").select(
+        *rule, "confidence", F.coalesce("later", F.lit(0)).alias("later_baskets"), (F.col("held") / F.col("later")).alias("later_confidence")
+    )
+
+
 def store_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(store_code, item, baskets, support)``."""
     return item_support_by_group(store_baskets(spark, tables_dir), "store_code")

@@ -16,7 +16,7 @@ from tablelearn.functions.text import non_empty_tokens
 from tablelearn.operators.bayes import NaiveBayesModel, fit_naive_bayes, score_naive_bayes
 from tablelearn.operators.features import binary_label
 from tablelearn.operators.metrics import confusion_counts
-from tablelearn.operators.vocabulary import vocabulary
+from tablelearn.operators.vocabulary import telling_terms, vocabulary
 from tablelearn.sources.tables import read_table
 from tablelearn.plans import sms, sql_parts
 from tablelearn.plans.outputs import JobOutputs
@@ -59,7 +59,17 @@ def language_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
         return out.write(confusion_counts(_scores(docs)), "confusion")
 
 
-# Reference SQL (DuckDB): the held-out confusion counts.
+KEYWORDS = 5
+
+
+def keywords_job(spark: SparkSession, tables_dir: str, most: int = KEYWORDS) -> DataFrame:
+    """The terms that set each document apart from all others: ``(doc_id, rank,
+    term, score)``.  Terms are as written, with case and punctuation; documents
+    without words have no row."""
+    return telling_terms(labelled_documents(spark, tables_dir), "doc_id", most)
+
+
+# Reference SQL (DuckDB).
 _TOKENS = f"list_filter(list_transform(string_split(coalesce(text, ''), ' '), lambda p: {sql_parts.trimmed_piece('p')}), lambda t: t <> '')"
 _DOCS = f"""docs AS (
     SELECT doc_id, CASE WHEN lang = 'en' THEN 1.0 ELSE 0.0 END AS label, {_TOKENS} AS tokens,
@@ -69,3 +79,12 @@ _DOCS = f"""docs AS (
 
 LANGUAGE_BAYES_SQL = f"""WITH {sms.bayes_sql(_DOCS, "doc_id", "docs.train", VOCABULARY)}
 SELECT label, prediction, count(*) AS n FROM predictions GROUP BY label, prediction"""
+
+KEYWORDS_SQL = f"""WITH {_DOCS},
+own AS (SELECT doc_id, t AS term, count(*) AS k FROM docs, unnest(tokens) u(t) GROUP BY doc_id, t),
+spread AS (SELECT term, count(*) AS d FROM own GROUP BY term),
+scored AS (
+    SELECT doc_id, term, k * ln(((SELECT count(*) FROM docs) + 1) / (d + 1)) AS score FROM own JOIN spread USING (term)
+)
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, term)::INTEGER AS rank, term, score FROM scored
+QUALIFY rank <= {KEYWORDS}"""

@@ -13,6 +13,7 @@ import pytest
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
+from tablelearn.operators import patterns
 from tablelearn.operators.clustering import refine_centres, silhouettes
 from tablelearn.operators.patterns import frequent_itemsets_by_group
 from tablelearn.plans import biopsy, car, cart, house, sensor, sms
@@ -204,3 +205,18 @@ def test_samples_without_a_label_are_estimated(spark, scratch):
     rows.write.parquet(f"{scratch}/biopsy_lines.parquet")
     labels = {r.sample_id: r.label for r in biopsy.saved_linear_job(spark, scratch).collect()}
     assert labels == {0: None, 1: None, 2: 1.5, 3: None, 4: None} | {k + 9: float(k) for k in range(40)}
+
+
+def test_rule_backtest_counts_later_baskets(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(patterns, "GROUPS_PER_RUN", 2)
+    baskets = cart.all_baskets(spark, small_tables).collect()
+    since = dt.datetime(2026, 1, 1)
+    past = [(b.store_code, b["items"]) for b in baskets if b.checkout_ts < since]
+    sets = frequent_itemsets_by_group(spark.createDataFrame(past, "store_code string, items array<string>"), "store_code", 0.05, 10)
+    found = cart.rule_backtest(spark, small_tables).collect()
+    rules = {(r.store_code, *r.antecedent, r.consequent): r.confidence for r in patterns.rules_by_group(sets, "store_code", "n_g", 0.5).collect()}
+    assert rules and {(r.store_code, *r.antecedent, r.consequent): r.confidence for r in found} == rules
+    for r in found:
+        later = [b["items"] for b in baskets if b.checkout_ts >= since and b.store_code == r.store_code and set(r.antecedent) <= set(b["items"])]
+        share = sum(r.consequent in items for items in later) / len(later) if later else None
+        assert (r.later_baskets, r.later_confidence) == (len(later), share)

@@ -38,6 +38,8 @@ CASES = [
     (sms.confusion, sms.CONFUSION_SQL),
     (sms.naive_bayes_job, sms.NAIVE_BAYES_JOB_SQL),
     (documents.language_bayes, documents.LANGUAGE_BAYES_SQL),
+    (documents.keywords_job, documents.KEYWORDS_SQL),
+    (air.feature_drift_job, air.FEATURE_DRIFT_SQL),
     (cart.basket_parse, cart.BASKET_PARSE_SQL),
     (cart.latest, cart.LATEST_SQL),
     (cart.store_support, cart.STORE_SUPPORT_SQL),
