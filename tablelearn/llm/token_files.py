@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -31,7 +32,7 @@ LANES, BLOCK_IDS = 32, 16_384
 SEGMENT_IDS = 2_000_000  # a segment closes with the document that reaches this many
 SCALE_BITS = 20  # frequencies of a table add up to 2**SCALE_BITS
 _LOW = 1 << 31  # a state stays in [_LOW, _LOW << 32) between ids
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 600_000  # in each generation
 _MARKS = (".", ",")
 _LONG_GAP = re.compile(r" (?<!\S )(?!\S)")  # a space with white space, or nothing, on both sides
 
@@ -124,13 +125,18 @@ class WordCache:
     it, so a text can be encoded word by word, each with the space in front
     of it.  Only runs of three white-space characters can differ; texts with
     one are encoded as a whole.
+
+    Words are remembered in two generations.  When the younger is full, it
+    becomes the older, and words not met again since then are forgotten.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # ids of words that follow a space
+        self.older: dict[str, bytes] = {}
+        self.marks = {mark: self._alone(mark) for mark in _MARKS}
         # Every character of a byte-level token stands for one byte; added tokens are plain text.
         vocabulary = self.tokenizer.get_vocab()
         self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -139,43 +145,57 @@ class WordCache:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        split = [None if _LONG_GAP.search(text) else self._words(text) for text in texts]
-        self._learn(list({word for words in split if words for word in words if word not in self.known}))
-        return [
-            np.frombuffer(b"".join(map(self.known.__getitem__, words)) if words else self._alone(text), np.uint32)
-            for text, words in zip(texts, split, strict=True)
-        ]
+            self.known, self.older = {}, self.known
+        return [np.frombuffer(ids, np.uint32) for ids in self._encode(texts)]
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        split = [(text, []) if _LONG_GAP.search(text) else self._split(text) for text in texts]
+        found = [[*map(self.known.get, words)] for _, words in split]
+        gaps = [[k for k, own in enumerate(ids) if own is None] for ids in found]
+        self._learn({words[k] for (_, words), own in zip(split, gaps, strict=True) for k in own})
+        for (opening, words), ids, own in zip(split, found, gaps, strict=True):
+            for k in own:
+                ids[k] = self.known[words[k]]
+            yield self._alone(opening) + b"".join(ids)
+
+    @staticmethod
+    def _split(text: str) -> tuple[str, list[str]]:
+        opening, *words = text.split(" ")
+        return opening, words
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words many at a time, one after another as in a text:
-        one call for each would cost more than its encoding.  The lengths of
-        the tokens tell where a word ends."""
+    def _learn(self, words: set[str]) -> None:
+        again = words & self.older.keys()
+        self.known |= {word: self.older[word] for word in again}
         # A full stop or comma after a letter is a token of its own.
-        marked = [word for word in words if word[-1:] in _MARKS and word[-2:-1].isalpha() and word[0] == " "]
-        words = list({word[:-1] for word in marked}.difference(self.known).union({*words}.difference(marked)))
-        usual = [word for word in words if len(word) > 1 and word[0] == " " and not (word[1].isspace() or word[-1].isspace())]
-        self.known |= {word: self._alone(word) for word in {*words}.difference(usual)}
+        marked = [word for word in words - again if word[-1:] in self.marks and word[-2:-1].isalpha()]
+        bare = {word[:-1] for word in marked}.union(words - again - {*marked}).difference(self.known)
+        # The model takes a plain word as it is, with the sign for a space in front.
+        plain = [word for word in bare if word.isascii() and word.isalpha() and word[1:].islower()]
+        split = self.tokenizer.model.tokenize
+        for word in plain:
+            self.known[word] = array("I", [token.id for token in split("\u0120" + word)]).tobytes()
+        self._learn_together([*bare.difference(plain)])
+        self.known |= {word: self.known[word[:-1]] + self.marks[word[-1]] for word in marked}
+
+    def _learn_together(self, words: list[str]) -> None:
+        """Encode words many at a time, one after another as in a text: one
+        call for each would cost more than its encoding.  The lengths of the
+        tokens tell where a word ends."""
+        usual = [word for word in words if word and not (word[0].isspace() or word[-1].isspace())]
+        self.known |= {word: self._alone(" " + word) for word in {*words}.difference(usual)}
         for at in range(0, len(usual), 2000):
-            part = usual[at : at + 2000]
+            part = [" " + word for word in usual[at : at + 2000]]
             joined = self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0]
             ids = np.array(joined.ids, np.uint32)
             ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(word.encode()) for word in part])) + 1
             data, start = ids.tobytes(), 0
             for word, end in zip(part, ends.tolist(), strict=True):
-                self.known[word] = data[4 * start : 4 * end]
+                self.known[word[1:]] = data[4 * start : 4 * end]
                 start = end
-        marks = {mark: self._alone(mark) for mark in _MARKS}
-        self.known |= {word: self.known[word[:-1]] + marks[word[-1]] for word in marked}
 
     def _alone(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        first, *rest = text.split(" ")
-        return [first, *(" " + word for word in rest)]
-
 
 @cache
 def _word_cache(tokenizer_json: str) -> WordCache:
