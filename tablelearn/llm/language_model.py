@@ -77,26 +77,41 @@ class Vocabulary:
         return np.concatenate([self.classes, np.arange(WORD_CLASSES, CLASSES)])
 
 
-def _count_contexts(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+def _number_words(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """All texts as word numbers of two bytes each, written once for the
+    passes to come; a row holds a run of whole documents."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def number(batches) -> Iterator[tuple]:
+        for (column,) in batches:
+            for _, part in _portions(column):
+                yield ([shared.value.read(part)[0].astype("<u2").tobytes()],)
+
+    return materialize(_map(texts, number, "numbers binary"))
+
+
+def _runs(batches) -> Iterator[np.ndarray]:
+    for (column,) in batches:
+        for run in column:
+            yield np.frombuffer(run.as_buffer(), "<u2").astype(np.int64)
+
+
+def _count_contexts(numbered: DataFrame, frequent: int) -> np.ndarray:
     """How often each frequent word stands after and before each of the most
     common ones, in all texts: a table of fixed size."""
-    frequent = len(vocabulary.numbers)
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches) -> Iterator[tuple]:
         cells = np.zeros(frequent * 2 * _CONTEXTS, np.int64)
-        for (column,) in batches:
-            for _, part in _portions(column):
-                numbers, _, _ = shared.value.read(part)
-                common = np.minimum(numbers, _CONTEXTS - 1)
-                known = numbers < frequent
-                row = numbers[known] * 2 * _CONTEXTS
-                np.add.at(cells, row + np.concatenate([[0], common[:-1]])[known], 1)
-                np.add.at(cells, row + _CONTEXTS + np.concatenate([common[1:], [0]])[known], 1)
+        for numbers in _runs(batches):
+            common = np.minimum(numbers, _CONTEXTS - 1)
+            known = numbers < frequent
+            row = numbers[known] * 2 * _CONTEXTS
+            np.add.at(cells, row + np.concatenate([[0], common[:-1]])[known], 1)
+            np.add.at(cells, row + _CONTEXTS + np.concatenate([common[1:], [0]])[known], 1)
         used = np.flatnonzero(cells)
         yield used, cells[used]
 
-    found = _map(texts, count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    found = _map(numbered, count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
     table = np.zeros(frequent * 2 * _CONTEXTS, np.float32)
     table[found.column("cell").to_numpy()] = found.column("n").to_numpy()
     return table.reshape(frequent, 2 * _CONTEXTS)
@@ -186,11 +201,12 @@ def fit(docs: DataFrame, text_column: str = "text") -> LanguageModel:
     found = np.array([ends, *(row["count"] for row in common)], float)
     vocabulary = Vocabulary(dict(zip(words, range(len(words)), strict=True)), found, np.zeros(len(words), int))
 
-    vocabulary.classes = _group_words(_count_contexts(texts, vocabulary))
+    numbered = _number_words(texts, vocabulary)
+    vocabulary.classes = _group_words(_count_contexts(numbered, len(words)))
     numbers, _, _ = vocabulary.read(_sample(texts))
     trainer = network.Trainer(network.new_weights(len(words) + ENDING_CLASSES, CLASSES))
     trainer.read(numbers, vocabulary.class_of[numbers], 0)
-    weights = _train_everywhere(texts, vocabulary, trainer.w)
+    weights = _train_everywhere(numbered, vocabulary.class_of, trainer.w)
 
     totals = {k: (int(found[vocabulary.classes == k].sum()), int((vocabulary.classes == k).sum())) for k in range(WORD_CLASSES)}
     last = F.conv(F.hex(F.substring(F.col("word"), -1, 1)), 16, 10).cast("int") % ENDING_CLASSES
@@ -202,17 +218,15 @@ def fit(docs: DataFrame, text_column: str = "text") -> LanguageModel:
     return LanguageModel(vocabulary, weights, counts, totals, n_words, n_distinct)
 
 
-def _train_everywhere(texts: DataFrame, vocabulary: Vocabulary, start: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, start))  # of fixed size
+def _train_everywhere(numbered: DataFrame, class_of: np.ndarray, start: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    shared = numbered.sparkSession.sparkContext.broadcast((class_of, start))  # of fixed size
 
     def train(batches) -> Iterator[tuple]:
-        vocabulary, start = shared.value
-        trainer, n, classes = network.Trainer(start), 0, vocabulary.class_of
-        for (column,) in batches:
-            for _, part in _portions(column):
-                numbers, _, _ = vocabulary.read(part)
-                trainer.read(numbers, classes[numbers], 0)
-                n += len(numbers)
+        classes, start = shared.value
+        trainer, n = network.Trainer(start), 0
+        for numbers in _runs(batches):
+            trainer.read(numbers, classes[numbers], 0)
+            n += len(numbers)
         if n:
             flat = np.concatenate([trainer.w[name].ravel() for name in sorted(start)])
             blocks = [flat[at : at + _BLOCK] * np.float32(n) for at in range(0, len(flat), _BLOCK)]
@@ -224,7 +238,7 @@ def _train_everywhere(texts: DataFrame, vocabulary: Vocabulary, start: dict[str,
         return pa.table({"block": groups.column("block")[:1], "n": pa.array([n], pa.int64()), "part": pa.array([total.astype(np.float32)], pa.list_(pa.float32()))})
 
     schema = "block int, n bigint, part array<float>"
-    parts = _map(texts, train, schema).withColumn("lot", F.spark_partition_id() % 64)
+    parts = _map(numbered, train, schema).withColumn("lot", F.spark_partition_id() % 64)
     # Sums of sums: no task adds up what all others made.
     parts = parts.groupBy("block", "lot").applyInArrow(add, schema).groupBy("block").applyInArrow(add, schema)
     rows = sorted(parts.collect())

@@ -124,3 +124,25 @@ def test_network_learns_an_order_of_words():
     before, after = (gated_network.score(w, read, read, lengths, 0) for w in (weights, trainer.w))
     assert after[0] > -0.5 > before[0]  # a document as it should be
     assert after[1] < -1 and after[2] < -1  # words out of order; an end at once
+
+
+def test_documents_side_by_side_score_as_alone():
+    random = np.random.default_rng(2)
+    weights = gated_network.new_weights(50, 7)
+    lengths = random.integers(1, 40, 700)  # more documents than lanes
+    lengths[5] = 900
+    ends = np.cumsum(lengths)
+    words = random.integers(1, 50, ends[-1])
+    words[ends - 1] = 0
+    together = gated_network.score(weights, words, words % 7, lengths, 0)
+    for k in (0, 5, 6, 300, 699):
+        state, last, total = np.zeros(gated_network.HIDDEN), 0, 0.0
+        for word in words[ends[k] - lengths[k] : ends[k]]:
+            drive = weights["embed"][last] @ weights["inward"] + weights["inward_bias"]
+            update, reset = np.split(1 / (1 + np.exp(-drive[: 2 * len(state)] - state @ weights["gates"])), 2)
+            fresh = np.tanh(drive[2 * len(state) :] + (reset * state) @ weights["renew"])
+            state = (1 - update) * state + update * fresh
+            odds = np.exp(state @ weights["out"] + weights["out_bias"])
+            total, last = total + np.log(odds[word % 7] / odds.sum()), word
+        assert together[k] == pytest.approx(total, rel=1e-4)
+    assert not len(gated_network.score(weights, words[:0], words[:0], lengths[:0], 0))
