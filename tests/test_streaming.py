@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import AnalysisException
 
+from tablelearn.operators import patterns
 from tablelearn.plans import sms, streams
 from tablelearn.sources import versions
 from tablelearn.sources.baskets import latest_versions
@@ -89,3 +90,20 @@ def test_resumed_message_stream_keeps_its_model(spark, small_tables, scratch, mo
     first = {tuple(r) for r in streams.sms_scoring(spark, small_tables, scratch).collect()}
     monkeypatch.setattr(sms, "fitted_model", None)  # fitting again would fail
     assert first and {tuple(r) for r in streams.sms_scoring(spark, small_tables, scratch).collect()} == first
+
+
+def test_itemsets_refresh_mines_only_frequent_items(spark, scratch, monkeypatch):
+    mined = []
+
+    def record(baskets, *rest, original=patterns._fpgrowth):
+        mined.append({item for row in baskets.collect() for item in row[0]})
+        return original(baskets, *rest)
+
+    monkeypatch.setattr(patterns, "_fpgrowth", record)
+    # Carts made up for the test: each has an item of its own.
+    lines = [[f"bread,own-{k}" if k % 2 else f"milk,bread,own-{k}" for k in ks] for ks in (range(4), range(4, 10))]
+    landed = [[(int(line.rsplit("-")[-1]), "S1", None, ts(1), ts(1, 1), line) for line in batch] for batch in lines]
+    write_files(spark, f"{scratch}/landing", landed)
+    got = carts.itemsets_refresh(spark, f"{scratch}/landing/*", f"{scratch}/state", 0.3, "part-*.parquet", files_per_batch=1)
+    assert {tuple(r["items"]): r["freq"] for r in got.collect()} == {("bread",): 10, ("milk",): 5, ("bread", "milk"): 5}
+    assert mined == [{"bread", "milk"}] * 2
