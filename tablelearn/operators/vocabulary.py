@@ -9,6 +9,11 @@ known bound; above :data:`BROADCAST_TERMS` the join shuffles instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +25,9 @@ BROADCAST_TERMS = 1 << 20
 # Candidate terms ranked by a single ordered window; more use a
 # distributed sort.
 LOCAL_RANK_ROWS = 1 << 20
+# Most widespread terms that every task knows when it picks telling terms.
+COMMON_TERMS = 100_000
+_DOCUMENTS_AT_ONCE = 1000
 
 
 def term_counts(
@@ -96,20 +104,64 @@ def telling_terms(docs: DataFrame, id_col: str, most: int = 5, tokens_col: str =
     how often it has a term times ``ln((n + 1) / (d + 1))``, where ``d`` of all
     ``n`` documents have it.  Equal scores rank by code point.
 
-    Every term counts, so the table of terms has no bound; it is sent to all tasks
-    only while it is small.
+    Every term counts, so the table of terms has no bound.  Tasks get only the
+    :data:`COMMON_TERMS` most widespread; these tell how high any other term can
+    score at most and at least, and so which terms of a document can be among its
+    best.  Only those are joined with their ``d``.
     """
     n = docs.count()
-    own = docs.select(id_col, F.explode(tokens_col).alias("term")).groupBy(id_col, "term").agg(F.count("*").alias("k"))
-    own = materialize(own)
-    spread = materialize(own.groupBy("term").agg(F.count("*").alias("d")))
-    spread = F.broadcast(spread) if spread.count() <= BROADCAST_TERMS else spread
-    score = F.col("k") * F.log(F.lit(n + 1) / (F.col("d") + 1))
-    scored = own.join(spread, "term").select(id_col, "term", score.alias("score"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(tokens_col).alias("tokens"))
+    if not docs.groupBy("id").count().filter("count > 1").isEmpty():
+        docs = docs.groupBy("id").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
+    terms = docs.select(F.explode(F.array_distinct("tokens")).alias("term"))
+    spread = materialize(terms.groupBy("term").agg(F.count("*").alias("d")))
+    rare, _ = count_cutoff(spread.select(F.col("d").alias("term_count")), COMMON_TERMS)
+    common = {row["term"]: row["d"] for row in spread.filter(F.col("d") > rare).collect()}  # fewer than COMMON_TERMS
+    schema = f"id {docs.schema['id'].dataType.simpleString()}, term string, k bigint, d bigint"
+    found = materialize(docs.mapInArrow(_promising_terms(docs.sparkSession.sparkContext.broadcast(common), n, rare, most), schema))
+    known = found.filter("d is not null").unionByName(found.filter("d is null").drop("d").join(spread, "term"))
+    scored = known.select(F.col("id").alias(id_col), "term", (F.col("k") * F.log(F.lit(n + 1) / (F.col("d") + 1))).alias("score"))
     best = Window.partitionBy(id_col).orderBy(F.desc("score"), "term")
     return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most).select(id_col, "rank", "term", "score")
 
 
+def _promising_terms(common: Broadcast, n: int, rare: int, most: int):
+    """Each document's terms that can be among its ``most`` best: ``(id, term, k, d)``.
+    ``d`` is null for terms that are not ``common``; they are in 1 to ``rare`` documents."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spread = common.value
+        for batch in batches:
+            for at in range(0, batch.num_rows, _DOCUMENTS_AT_ONCE):
+                part = batch.slice(at, _DOCUMENTS_AT_ONCE)
+                lists = part.column(1)
+                words = lists.flatten().dictionary_encode()
+                if not len(words):
+                    continue
+                owner = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+                pairs, k = np.unique(owner * len(words.dictionary) + words.indices.to_numpy(), return_counts=True)
+                doc, term = np.divmod(pairs, len(words.dictionary))
+                d = np.array([spread.get(word, 0) for word in words.dictionary.to_pylist()])[term]
+                least = k * np.log((n + 1) / (np.where(d, d, rare) + 1))
+                greatest = k * np.log((n + 1) / (np.where(d, d, 1) + 1))
+                # What the last of a document's best terms scores at least.
+                starts = np.searchsorted(doc, np.arange(len(lists) + 1))
+                last = starts[:-1] + most - 1
+                full = last < starts[1:]
+                bar = np.full(len(lists), -np.inf)
+                bar[full] = least[np.lexsort((-least, doc))][last[full]]
+                kept = np.flatnonzero(greatest >= bar[doc] - 1e-9 * np.abs(bar[doc]))
+                columns = [
+                    part.column(0).take(pa.array(doc[kept])),
+                    words.dictionary.take(pa.array(term[kept])),
+                    pa.array(k[kept], pa.int64()),
+                    pa.array(d[kept], pa.int64(), mask=d[kept] == 0),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "term", "k", "d"])
+
+    return apply
+
+
 def join_vocabulary(tokens: DataFrame, vocab: DataFrame, size_bound: int) -> DataFrame:
     """Inner join of exploded ``term`` rows with the vocabulary."""
     side = F.broadcast(vocab) if size_bound <= BROADCAST_TERMS else vocab

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tablelearn.operators import vocabulary as vocabulary_module
 from tablelearn.operators.bayes import fit_naive_bayes, score_naive_bayes
 from tablelearn.operators.ranking import rank_rows
-from tablelearn.operators.vocabulary import count_vectors, vocabulary
+from tablelearn.operators.vocabulary import count_vectors, telling_terms, vocabulary
 
 # Short documents made up for the test; "b" and "B" are different terms.
 DOCS = [
@@ -74,3 +76,35 @@ def test_naive_bayes_matches_formulas(spark):
         assert math.isclose(scored[doc_id]["score_0"], s[0.0], rel_tol=1e-12)
         assert math.isclose(scored[doc_id]["score_1"], s[1.0], rel_tol=1e-12)
         assert scored[doc_id]["prediction"] == (1.0 if s[1.0] > s[0.0] else 0.0)
+
+
+def test_telling_terms_join_only_terms_that_can_win(spark, monkeypatch):
+    joined = []
+
+    def record(df, original=vocabulary_module.materialize):
+        kept = original(df)
+        if "k" in kept.columns:
+            joined.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(vocabulary_module, "materialize", record)
+    monkeypatch.setattr(vocabulary_module, "COMMON_TERMS", 9)
+    rng = random.Random(5)
+    rows = []
+    for k in range(40):
+        own = [f"own-{k}-{j}" for j in range(20)]
+        rows.append((k, ["a"] * 30 + ["b"] * (k % 3) + own + own[:3] * 4 + [f"mid-{k // 4}"] + rng.choices("cdefgh", k=12)))
+    rows += [(7, ["h", "later"] * 9), (40, ["a"]), (41, []), (42, None), (None, ["b", "b"])]
+    df = spark.createDataFrame(rows, "doc_id bigint, tokens array<string>")
+    counts = {}
+    for k, words in rows:
+        counts.setdefault(k, Counter()).update(words or [])
+    spread = Counter(t for own in counts.values() for t in own)
+    want = []
+    for k, own in counts.items():
+        scores = sorted((-c * math.log((len(rows) + 1) / (spread[t] + 1)), t) for t, c in own.items())
+        want += [(k, rank, t, round(-s, 9)) for rank, (s, t) in enumerate(scores[:3], 1)]
+    got = [(r.doc_id, r["rank"], r.term, round(r.score, 9)) for r in telling_terms(df, "doc_id", 3).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    # Most documents have 20 terms of their own, 3 of them repeated: only these can be among the best.
+    assert sum(joined) < sum(map(len, counts.values())) / 2
