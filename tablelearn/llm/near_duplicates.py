@@ -19,8 +19,9 @@ members are not yet in one group.
 
 Regions too large to compare all their pairs can hide links, as where many
 documents share a template.  Their members are therefore also joined exactly:
-two linked sets must share one of the rarest members of each, and every such
-pair from different groups is confirmed too.
+two linked sets must share one of the rarest members of each.  Groups that meet
+so are first compared by one central document each, which joins most of them,
+and then every such pair from groups still apart is confirmed too.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.workspace import materialize
@@ -158,9 +159,10 @@ def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(found.groupBy("a", "b").agg(F.max("likely").alias("likely"))), materialize(crowded)
 
 
-def _sharing_rarest(members: DataFrame) -> DataFrame:
-    """``(a, b)`` with a < b: all pairs of ``(id, group, set)`` from different
-    groups that can be linked, as far as their rarest members tell.
+def _rarest(members: DataFrame) -> DataFrame:
+    """``(id, size, usual, rarest)``: the rarest members of each of the sets
+    ``(id, set)``, the rarest first.  The higher ``usual``, the more others have
+    the members of this set.
 
     Sets of m <= n members are linked if they share at least
     ``PERCENT * (m + n) / (100 + PERCENT)``.  So the first member they share, by
@@ -186,36 +188,70 @@ def _sharing_rarest(members: DataFrame) -> DataFrame:
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         for batch in batches:
-            firsts, sizes = [], []
+            firsts, sizes, usual = [], [], []
             for packed in batch.column("set"):
                 own = np.frombuffer(packed.as_py(), np.uint64)
-                own = own[np.lexsort((own, common[(own % np.uint64(_RARITIES)).astype(np.int64)]))]
+                steps = common[(own % np.uint64(_RARITIES)).astype(np.int64)]
+                own = own[np.lexsort((own, steps))]
+                usual.append(steps.mean())
                 firsts.append(own[: len(own) + 1 + -PERCENT * len(own) // 100].view(np.int64))
                 sizes.append(len(own))
-            lengths = [len(first) for first in firsts]
-            owner = np.repeat(np.arange(len(firsts)), lengths)
-            size = np.repeat(np.array(sizes, np.int64), lengths)
-            left = size - np.concatenate([np.arange(n) for n in lengths] or [size])
-            own = batch.select(["id", "group"]).take(pa.array(owner))
-            shingles = pa.array(np.concatenate(firsts or [size]))
-            yield pa.RecordBatch.from_arrays([*own.columns, shingles, pa.array(size), pa.array(left)], names=["id", "group", "shingle", "size", "left"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(usual, pa.float64()), pa.array(firsts, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], names=["id", "size", "usual", "rarest"])
 
     kind = members.schema["id"].dataType.simpleString()
-    rows = materialize(members.select("id", "group", "set").mapInArrow(rarest, f"id {kind}, group {kind}, shingle bigint, size bigint, left bigint"))
-    early = rows.filter(F.col("left") * (100 + PERCENT) >= 2 * PERCENT * F.col("size"))
+    return members.select("id", "set").mapInArrow(rarest, f"id {kind}, size bigint, usual double, rarest array<bigint>")
+
+
+def _by_shingle(sets: DataFrame) -> DataFrame:
+    """``(id, group, size, shingle, left)``: a row for each of a set's rarest
+    members, and how many follow from it on, itself included."""
+    rows = sets.select("id", "group", "size", F.posexplode("rarest").alias("at", "shingle"))
+    return rows.withColumn("left", F.col("size") - F.col("at")).drop("at")
+
+
+def _early(rows: DataFrame) -> DataFrame:
+    """The members by which a set can meet one that is not smaller."""
+    return rows.filter(F.col("left") * (100 + PERCENT) >= 2 * PERCENT * F.col("size"))
+
+
+def _enough() -> Column:
+    """Whether what is left of two sets can make them linked."""
+    return F.least("left_a", "left_b") * (100 + PERCENT) >= PERCENT * (F.col("size_a") + F.col("size_b"))
+
+
+def _meeting(rows: DataFrame) -> DataFrame:
+    """``(shingle, group_a, group_b, size_b, left_b)``: which groups can have
+    linked documents, as far as their rarest members tell, with the least size
+    and the most left in group b."""
 
-    # Groups meet before their members do, so that no pair within a group is ever made.
     def by_group(rows: DataFrame, side: str) -> DataFrame:
         found = rows.groupBy("shingle", F.col("group").alias(f"group_{side}"))
         return found.agg(F.min("size").alias(f"size_{side}"), F.max("left").alias(f"left_{side}"))
 
+    met = by_group(_early(rows), "a").join(by_group(rows, "b"), "shingle")
+    return met.filter((F.col("group_a") != F.col("group_b")) & _enough()).drop("size_a", "left_a")
+
+
+def _central_pairs(sets: DataFrame) -> DataFrame:
+    """``(a, b, group_a, group_b)``: one pair for any two groups that meet.  Each
+    sends the document most like the rest, as an original among its copies."""
+    centres = sets.groupBy("group").agg(F.max_by("id", F.struct("usual", "id")).alias("id"))
+    groups = _meeting(_by_shingle(sets)).select(F.least("group_a", "group_b").alias("group_a"), F.greatest("group_a", "group_b").alias("group_b")).distinct()
+    return groups.join(centres.toDF("group_a", "a"), "group_a").join(centres.toDF("group_b", "b"), "group_b").select("a", "b", "group_a", "group_b")
+
+
+def _sharing_rarest(sets: DataFrame) -> DataFrame:
+    """``(a, b, group_a, group_b)``: all pairs of documents from different groups
+    that can be linked, as far as their rarest members tell.  Groups meet before
+    their documents do, so that no pair within a group is ever made."""
+
     def by_member(rows: DataFrame, side: str) -> DataFrame:
         return rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "group", "size", "left")))
 
-    enough = F.least("left_a", "left_b") * (100 + PERCENT) >= PERCENT * (F.col("size_a") + F.col("size_b"))
-    meeting = by_group(early, "a").join(by_group(rows, "b"), "shingle").filter((F.col("group_a") != F.col("group_b")) & enough)
-    pairs = meeting.select("shingle", "group_a", "group_b").join(by_member(early, "a"), ["shingle", "group_a"])
-    pairs = pairs.join(by_member(rows, "b"), ["shingle", "group_b"]).filter((F.col("size_a") <= F.col("size_b")) & enough)
+    rows = _by_shingle(sets)
+    pairs = _meeting(rows).join(by_member(_early(rows), "a"), ["shingle", "group_a"]).filter(_enough()).drop("size_b", "left_b")
+    pairs = pairs.join(by_member(rows, "b"), ["shingle", "group_b"]).filter((F.col("size_a") <= F.col("size_b")) & _enough())
     return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "group_a", "group_b").dropDuplicates(["a", "b"])
 
 
@@ -295,10 +331,11 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, id_column: st
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = [shingle_set(text.as_py() or "", shingle_words).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["id", "set"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), batch.column(2)], names=["id", "set", "crowded"])
 
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowded).distinct()
-    members = materialize(texts.join(compared, "id").select("id", "text").mapInArrow(pack, f"id {kind}, set binary"))
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("id"), F.lit(False).alias("crowded")).union(crowded.select("id", F.lit(True)))
+    compared = compared.groupBy("id").agg(F.max("crowded").alias("crowded"))
+    members = materialize(texts.join(compared, "id").select("id", "text", "crowded").mapInArrow(pack, f"id {kind}, set binary, crowded boolean"))
 
     best = pairs.select("b", F.struct("likely", "a").alias("x")).groupBy("b").agg(F.max("x").alias("x")).select("x.a", "b")
     # Each document has one best candidate before it, so these links are a forest.
@@ -307,8 +344,11 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, id_column: st
     for side in "ab":
         apart = apart.join(groups.toDF(side, "group"), side, "left").withColumn(f"group_{side}", F.coalesce("group", side)).drop("group")
     groups = _merged(groups, _confirmed(apart.filter("group_a != group_b").select("a", "b", "group_a", "group_b"), members))
-    hidden = members.join(crowded, "id").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    groups = _merged(groups, _confirmed(_sharing_rarest(hidden), members))
+    hidden = members.filter("crowded")
+    sets = _rarest(hidden)
+    for meet in (_central_pairs, _sharing_rarest):
+        sets = materialize(sets.drop("group").join(groups, "id", "left").select("id", F.coalesce("group", "id").alias("group"), "size", "usual", "rarest"))
+        groups = _merged(groups, _confirmed(meet(sets), hidden))
 
     equal = equal.select("mark", F.col("first.id").alias("first")).join(groups.toDF("first", "group"), "first", "left")
     equal = equal.select("mark", F.coalesce("group", "first").alias("group"))

@@ -92,6 +92,26 @@ def test_pairs_among_documents_of_one_template(spark):
     assert found == {k: k - (k % 4 == 3) for k in range(800)}
 
 
+def test_documents_meet_an_original_before_its_copies(spark, monkeypatch):
+    """Copies of one text with 4 of 100 words changed, and documents that are
+    linked with the original only, which the sketches did not find."""
+    original = [f"w{k}" for k in range(100)]
+    changed = [0] + [4] * 149 + [10] * 30
+    texts = [" ".join([f"d{k}x{i}" for i in range(n)] + original[n:]) for k, n in enumerate(changed)]
+    found = spark.createDataFrame([(0, k, 0.9) for k in range(1, 150)], "a int, b int, likely double")
+    monkeypatch.setattr(near_duplicates, "_candidates", lambda sets: (found, sets.select("id")))
+    compared = []
+
+    def count(pairs, members, original=near_duplicates._confirmed):
+        compared.append(pairs.count())
+        return original(pairs, members)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", count)
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")
+    assert {r.component_id for r in near_duplicates.group_near_duplicates(rows, shingle_words=1).collect()} == {0}
+    assert sum(compared) < 4 * len(texts)
+
+
 def test_token_files(spark, docs, none, texts, scratch):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
