@@ -13,7 +13,7 @@ leaves no half-written segment.
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -33,8 +33,17 @@ SEGMENT_IDS = 2_000_000  # a segment closes with the document that reaches this
 SCALE_BITS = 20  # frequencies of a table add up to 2**SCALE_BITS
 _LOW = 1 << 31  # a state stays in [_LOW, _LOW << 32) between ids
 _CACHED_WORDS = 600_000  # in each generation
-_MARKS = (".", ",")
-_LONG_GAP = re.compile(r" (?<!\S )(?!\S)")  # a space with white space, or nothing, on both sides
+_TOGETHER = 2000  # words encoded in one call
+_CACHED_LETTERS = 64  # longer words hardly come again
+# The first three bytes of each white-space character in UTF-8, as a number.
+_SPACES = [int.from_bytes(c.encode().ljust(3, b"\0")) for c in map(chr, range(0x3001)) if c.isspace()]
+_WIDE_LETTERS = np.zeros((256, 256), bool)  # by the two bytes of a letter in UTF-8
+for _letter in filter(str.isalpha, map(chr, range(0x80, 0x800))):
+    _WIDE_LETTERS[tuple(_letter.encode())] = True
+# The character that stands for each byte in a byte-level vocabulary; the line break stays.
+_BYTE_SIGNS = np.arange(256, dtype="<u2")
+_BYTE_SIGNS[[*range(33), *range(127, 161), 173]] = np.arange(256, 324)
+_BYTE_SIGNS[10] = 10
 
 _CODED = ("symbols", "frequencies", "states", "words", "offsets", "checksums")
 
@@ -44,7 +53,9 @@ _CODED = ("symbols", "frequencies", "states", "words", "offsets", "checksums")
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and their shares of ``2**SCALE_BITS``, none zero."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)  # ids are places in a vocabulary
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     total = 1 << SCALE_BITS
     shares = np.maximum(counts * (total - len(counts)) // counts.sum(), 0) + 1
     shares[np.argmax(shares)] += total - shares.sum()
@@ -58,7 +69,9 @@ def encode(ids: np.ndarray) -> dict[str, bytes | int]:
     blocks = -(-len(ids) // BLOCK_IDS)
     padded = np.full(blocks * BLOCK_IDS, ids[-1], np.uint32)
     padded[: len(ids)] = ids
-    places = np.searchsorted(symbols, padded).reshape(blocks, BLOCK_IDS // LANES, LANES)
+    ranks = np.zeros(int(symbols[-1]) + 1, np.uint32)
+    ranks[symbols] = np.arange(len(symbols))
+    places = ranks[padded].reshape(blocks, BLOCK_IDS // LANES, LANES)
     state = np.full((blocks, LANES), _LOW, np.uint64)
     kept, which = [], []
     scale, word = np.uint64(SCALE_BITS), np.uint64(32)
@@ -121,10 +134,11 @@ def decode(segment: dict[str, bytes | int]) -> np.ndarray:
 class WordCache:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
-    Such a tokenizer never joins a word with the space-separated word before
-    it, so a text can be encoded word by word, each with the space in front
-    of it.  Only runs of three white-space characters can differ; texts with
-    one are encoded as a whole.
+    Such a tokenizer first splits a text by a fixed rule and finds the tokens
+    of each part alone.  ``_cuts`` finds places where that rule always splits,
+    and the pieces between them are looked up.  Texts with an added token, such
+    as an end mark, are encoded as a whole, and so are all texts when the
+    tokenizer has another rule.
 
     Words are remembered in two generations.  When the younger is full, it
     becomes the older, and words not met again since then are forgotten.
@@ -132,11 +146,19 @@ class WordCache:
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}  # ids of words that follow a space
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}  # ids of words, with the space in front if there is one
         self.older: dict[str, bytes] = {}
-        self.marks = {mark: self._alone(mark) for mark in _MARKS}
+        rules = json.loads(tokenizer_json)
+        usual = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+        splitter = {"use_regex": True} | (rules.get("pre_tokenizer") or {})
+        self.usual_rule = not rules.get("normalizer") and usual.items() <= splitter.items()
+        # Words of letters are never split, so they can go to the model as they are.
+        self.letters = Tokenizer.from_str(tokenizer_json)
+        self.letters.pre_tokenizer = CharDelimiterSplit("\n")
         # Every character of a byte-level token stands for one byte; added tokens are plain text.
         vocabulary = self.tokenizer.get_vocab()
         self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -146,57 +168,91 @@ class WordCache:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > _CACHED_WORDS:
             self.known, self.older = {}, self.known
-        return [np.frombuffer(ids, np.uint32) for ids in self._encode(texts)]
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [(text, []) if _LONG_GAP.search(text) else self._split(text) for text in texts]
-        found = [[*map(self.known.get, words)] for _, words in split]
-        gaps = [[k for k, own in enumerate(ids) if own is None] for ids in found]
-        self._learn({words[k] for (_, words), own in zip(split, gaps, strict=True) for k in own})
-        for (opening, words), ids, own in zip(split, found, gaps, strict=True):
-            for k in own:
-                ids[k] = self.known[words[k]]
-            yield self._alone(opening) + b"".join(ids)
-
-    @staticmethod
-    def _split(text: str) -> tuple[str, list[str]]:
-        opening, *words = text.split(" ")
-        return opening, words
-
-    def _learn(self, words: set[str]) -> None:
-        again = words & self.older.keys()
-        self.known |= {word: self.older[word] for word in again}
-        # A full stop or comma after a letter is a token of its own.
-        marked = [word for word in words - again if word[-1:] in self.marks and word[-2:-1].isalpha()]
-        bare = {word[:-1] for word in marked}.union(words - again - {*marked}).difference(self.known)
-        # The model takes a plain word as it is, with the sign for a space in front.
-        plain = [word for word in bare if word.isascii() and word.isalpha() and word[1:].islower()]
-        split = self.tokenizer.model.tokenize
-        for word in plain:
-            self.known[word] = array("I", [token.id for token in split("\u0120" + word)]).tobytes()
-        self._learn_together([*bare.difference(plain)])
-        self.known |= {word: self.known[word[:-1]] + self.marks[word[-1]] for word in marked}
-
-    def _learn_together(self, words: list[str]) -> None:
-        """Encode words many at a time, one after another as in a text: one
-        call for each would cost more than its encoding.  The lengths of the
-        tokens tell where a word ends."""
-        usual = [word for word in words if word and not (word[0].isspace() or word[-1].isspace())]
-        self.known |= {word: self._alone(" " + word) for word in {*words}.difference(usual)}
-        for at in range(0, len(usual), 2000):
-            part = [" " + word for word in usual[at : at + 2000]]
-            joined = self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0]
-            ids = np.array(joined.ids, np.uint32)
-            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(word.encode()) for word in part])) + 1
-            data, start = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist(), strict=True):
-                self.known[word[1:]] = data[4 * start : 4 * end]
-                start = end
+        whole = {k for k, text in enumerate(texts) if not self.usual_rule or any(token in text for token in self.added)}
+        parts = [b"" if k in whole else text.encode() for k, text in enumerate(texts)]
+        data, bounds = b"".join(parts), np.cumsum([0, *map(len, parts)])
+        cuts = _cuts(data, bounds)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        found = self._ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        # Put the ids of the pieces one after another.
+        sizes = np.array([*map(len, found)], np.int64) // 4
+        codes = pieces.indices.to_numpy()
+        counts = sizes[codes]
+        ends = np.append(0, np.cumsum(counts))
+        shifts = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
+        ids = np.frombuffer(b"".join(found), np.uint32)[np.arange(ends[-1]) + np.repeat(shifts, counts)]
+        places = ends[np.searchsorted(cuts, bounds)].tolist()
+        return [
+            np.frombuffer(self._alone(text), np.uint32) if k in whole else ids[places[k] : places[k + 1]]
+            for k, text in enumerate(texts)
+        ]
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        found = [*map(self.known.get, words)]
+        gaps = [k for k, ids in enumerate(found) if ids is None]
+        learnt = self._learn([words[k] for k in gaps])
+        for k in gaps:
+            found[k] = learnt[words[k]]
+        self.known.update((word, ids) for word, ids in learnt.items() if len(word) <= _CACHED_LETTERS)
+        return found
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        learnt = {word: self.older[word] for word in words if word in self.older}
+        new = [word for word in words if word not in learnt]
+        plain = [word for word in new if word.removeprefix(" ").isalpha()]
+        other = {*new}.difference(plain)
+        # Line breaks between words stay tokens of their own, unless they meet more white space.
+        apart = [word for word in other if (bare := word.strip()) and bare in (word, word[1:])]
+        learnt |= {word: self._alone(word) for word in other.difference(apart)}
+        for at in range(0, len(plain), _TOGETHER):
+            part = plain[at : at + _TOGETHER]
+            signs = _BYTE_SIGNS[np.frombuffer("\n".join(part).encode(), np.uint8)].tobytes().decode("utf-16-le")
+            learnt.update(self._together(self.letters, part, signs, [*map(len, signs.split("\n"))], 0))
+        for at in range(0, len(apart), _TOGETHER):
+            part = apart[at : at + _TOGETHER]
+            sizes = [len(word.encode()) + 1 for word in part]
+            learnt.update(self._together(self.tokenizer, part, "\n" + "\n".join(part), sizes, 1))
+        return learnt
+
+    def _together(self, tokenizer, words: list[str], text: str, sizes: list[int], skipped: int) -> Iterator[tuple[str, bytes]]:
+        """Encode a text of many words at once, as one call for each would
+        cost more than its encoding.  The lengths of the tokens tell where a
+        word ends; ``skipped`` tokens before each do not belong to it."""
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(sizes)) + 1
+        starts, data = np.append(0, ends[:-1]) + skipped, ids.tobytes()
+        return zip(words, map(data.__getitem__, map(slice, (4 * starts).tolist(), (4 * ends).tolist())), strict=True)
 
     def _alone(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
 
+def _cuts(data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """Where the pieces of joined UTF-8 texts start, and the end of the last:
+    at each text, between a letter and an ASCII character that is none, before
+    a space and on both sides of a line break if a visible character follows.
+    """
+    codes = np.frombuffer(data + bytes(3), np.uint8)
+    starts = np.zeros(len(codes), bool)
+    starts[bounds] = True
+    gaps = np.flatnonzero((codes == 32) | (codes == 10))
+    gaps = gaps[~starts[gaps + 1]]
+    follow = codes[gaps + 1].astype(np.int32) << 16
+    wide = np.flatnonzero(follow >= 0x80 << 16)
+    follow[wide] |= codes[gaps[wide] + 2].astype(np.int32) << 8
+    wide = wide[follow[wide] >= 0xE0 << 16]
+    follow[wide] |= codes[gaps[wide] + 3]
+    gaps = gaps[~np.isin(follow, _SPACES)]
+    starts[gaps] = True
+    starts[gaps[codes[gaps] == 10] + 1] = True
+    letter = (codes | 32) - np.uint8(97) < 26
+    plain = codes < 0x80
+    starts[1:] |= letter[:-1] & plain[1:] & ~letter[1:]
+    wide = np.flatnonzero(~plain[:-1] & plain[1:] & ~letter[1:]) + 1
+    starts[wide[_WIDE_LETTERS[codes[wide - 2], codes[wide - 1]]]] = True
+    return np.flatnonzero(starts)
+
+
 @cache
 def _word_cache(tokenizer_json: str) -> WordCache:
     """One per Python worker."""

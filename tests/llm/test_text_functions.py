@@ -5,6 +5,7 @@ Credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
@@ -100,6 +101,27 @@ def test_words_are_encoded_as_in_their_text():
         assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("prefix", [False, True])
+def test_pieces_are_encoded_as_in_their_text(prefix):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        rules = json.load(f)
+    rules["pre_tokenizer"]["add_prefix_space"] = prefix
+    words = token_files.WordCache(json.dumps(rules))
+    random.seed(4)
+    pieces = [*" \n\t\r\x1c\x85\xa0\u2003\u3000", " ", "\n", "\n\n", "“the", "(a)", "you'll", "'s", "слово", "×", "¼", "漢字", "x1", "%,", "<|endoftext|>", "e\u0301", "\U0001d400", "Ġ", "Ab"]
+    texts = ["".join(random.choices(pieces, k=random.randrange(14))) for _ in range(6000)]
+    for text, ids in zip(texts, words.encode(texts), strict=True):
+        assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_words_between_marks_and_line_breaks_are_encoded_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        words = token_files.WordCache(f.read())
+    names = ["".join(letters) for letters in product("abcde", repeat=2)]
+    words.encode([f"so {a}!\n{b}; {a}-{b}" for a, b in product(names, repeat=2)])
+    assert len(words.known) < 5 * len(names)
+
+
 def test_curve_visits_neighbours():
     for columns, bits in ((1, 3), (2, 3), (3, 3)):
         cells = sorted(product(range(1 << bits), repeat=columns), key=lambda c: hilbert_index(c, bits))
