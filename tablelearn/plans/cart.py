Recommendations: mine each store's frequent items only, and send the rules to the baskets

Symptom: customer_recommendation_job went through all tagged baskets three times for each of eight mining runs, and shuffled every basket once for each of its items to look up rules.
Evidence: on 1.3 million cart lines, 3932307 rows read and 836 MB shuffled, 508 MB of it baskets repeated for their items; 1974 CPU seconds a GB.
Fix: baskets keep only their store's frequent items and are written in a folder per mining run, which reads just that; rules are broadcast unless there are more than 131072; of the items bought, only those that a rule suggests are compared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1101 -> 670 s, shuffle 9.91 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 10.11 -> 0.75 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 654 -> 201 MB; at 6 GB of input CPU 4827 -> 2412 s, shuffle 59.70 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 61.21 -> 4.49 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 587 -> 369 MB; with hot keys, at 1 GB of input CPU 1088 -> 676 s, shuffle 10.17 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 10.21 -> 0.73 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 654 -> 201 MB.

@@ -111,7 +111,9 @@ def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = out.write(rules_by_group(sets, "store_code", "n_g", STORE_CONFIDENCE), "rules")
     known = b.filter("customer_id is not null")
     offers = applying_rules(known, rules, sets, "store_code").groupBy("customer_id", F.col("consequent").alias("item"))
-    bought = known.select("customer_id", F.explode("items").alias("item")).distinct()
+    # Only items that some rule suggests can be left out.
+    suggested = rules.select(F.col("consequent").alias("item")).distinct()
+    bought = known.select("customer_id", F.explode("items").alias("item")).join(suggested, "item", "left_semi").distinct()
     return offers.agg(F.max("confidence").alias("confidence")).join(bought, ["customer_id", "item"], "left_anti")
 
 
