@@ -15,7 +15,9 @@ on a table already partitioned by any of them, nothing is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENTRIES = 64
@@ -48,7 +50,38 @@ def _filled(whole: str, held: str) -> Column:
         return F.transform(tuples, lambda x: _entry_value(x.entry, F.xxhash64(*(F.get(x.kmers, F.lit(k)).hash for k in range(TUPLE)))))
 
     # As a lambda's argument the k-mers are listed once and not again for every entry.
-    return F.when(F.size(whole) == ENTRIES, F.array().cast("array<bigint>")).otherwise(F.get(F.transform(F.array(kmers), values), F.lit(0)))
+    return F.when(F.size(whole) == ENTRIES, F.array().cast("array<bigint>")).otherwise(_let(kmers, values))
+
+
+def _let(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of ``value``, which is worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
+def _numbered(lists: Column) -> Column:
+    """All k-mers of a text as ``kmer``, ``pos`` and ``nth``, how many times it has
+    occurred up to there.  Sorted, equal k-mers are neighbours; few repeat, and
+    only these are counted."""
+
+    def placed(kmers: Column) -> Column:
+        return F.transform(kmers, lambda kmer, pos: F.struct(kmer.alias("kmer"), pos.alias("pos"), F.lit(1).alias("nth")))
+
+    def as_before(every: Column, x: Column, k: Column) -> Column:
+        return x.kmer.eqNullSafe(F.get(every, k - 1).kmer)
+
+    def from_sorted(every: Column) -> Column:
+        first = F.filter(every, lambda x, k: ~as_before(every, x, k))
+        return F.concat(first, _let(F.filter(every, lambda x, k: as_before(every, x, k)), counted))
+
+    def counted(again: Column) -> Column:
+        starts = F.array_compact(F.transform(again, lambda x, k: F.when(~as_before(again, x, k), k)))
+        return _let(starts, lambda starts: F.flatten(F.transform(starts, lambda start, k: of_one(again, start, F.get(starts, k + 1)))))
+
+    def of_one(again: Column, start: Column, end: Column) -> Column:
+        own = F.slice(again, start + 1, F.coalesce(end, F.size(again)) - start)
+        return F.transform(own, lambda x, k: F.struct(x.kmer.alias("kmer"), x.pos.alias("pos"), (k + 2).alias("nth")))
+
+    return _let(F.sort_array(F.flatten(F.transform(lists, placed))), from_sorted)
 
 
 def _by_position(kmer: Column) -> Column:
@@ -67,9 +100,11 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -
     pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.xxhash64(a, b))
     own = [f"key{k}" for k in range(len(keys))]  # the callers' names could clash with those below
     kmers = texts.filter(F.rlike(F.col(text_column), F.lit(r"[^\x20\x09-\x0D]")))
-    kmers = kmers.select(*(F.col(key).alias(name) for key, name in zip(keys, own, strict=True)), F.posexplode(pairs).alias("pos", "kmer"))
-    nth = F.row_number().over(Window.partitionBy(*own, "kmer").orderBy("pos"))
-    numbered = kmers.select(*own, F.col("pos").cast("long").alias("pos"), F.xxhash64("kmer", nth).alias("hash"))
+    kmers = kmers.select(*(F.col(key).alias(name) for key, name in zip(keys, own, strict=True)), pairs.alias("kmers"))
+    # K-mers are numbered text by text: as rows, those of all texts in a task would be sorted together and spill.
+    lists = kmers.groupBy(*own).agg(F.collect_list("kmers").alias("lists"))
+    numbered = lists.select(*own, F.inline(_numbered(F.col("lists"))))
+    numbered = numbered.select(*own, F.col("pos").cast("long").alias("pos"), F.xxhash64("kmer", "nth").alias("hash"))
     numbered = numbered.withColumns({"entry": F.pmod("hash", F.lit(ENTRIES)), "place": F.shiftright("hash", 6).bitwiseAND(1)})
     least = {}
     for place in range(TUPLE):

@@ -180,6 +180,24 @@ def test_fingerprints(docs, none, texts):
     assert order_minhash.fingerprints(none, ["doc_id"]).count() == 0
 
 
+def test_kmers_are_numbered_within_their_text(spark):
+    """By position, also if rows share a key; the k-mers of different texts are not sorted together."""
+    lists = [[[5, 7, 5, 5, 7, 9]], [[1]], [[]], [[3, 3, -4], [3]], [[2] * 300 + [1] * 200]]
+    rows = spark.createDataFrame(list(enumerate(lists)), "id int, lists array<array<bigint>>")
+    found = {r.id: r.numbered for r in rows.select("id", order_minhash._numbered(F.col("lists")).alias("numbered")).collect()}
+    for k, kmers in enumerate(lists):
+        want, seen = [], {}
+        for pos, kmer in sorted((pos, kmer) for one in kmers for pos, kmer in enumerate(one)):
+            seen[kmer] = seen.get(kmer, 0) + 1
+            want.append((kmer, pos, seen[kmer]))
+        assert sorted(map(tuple, found[k])) == sorted(want)
+
+
+def test_fingerprints_sort_no_kmers_as_rows(docs):
+    plan = order_minhash.fingerprints(docs, ["doc_id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+
+
 @pytest.mark.parametrize("length", [50, 100])
 def test_fingerprints_of_short_texts_tell_their_order(spark, length):
     rows = []
